@@ -154,3 +154,249 @@ def payment_methods(spark: SparkSession, raw_dir: str) -> DataFrame:
 def executive_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     t = CleanTables(spark, raw_dir)
     return reports.executive_summary(t.payments, t.orders, t.shoppers, t.sellers, t.reviews)
+
+
+# ---- segments
+
+from marketlens.plans import segments  # noqa: E402
+
+
+def rfm_base(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = CleanTables(spark, raw_dir)
+    return segments.rfm_base(t.orders, t.payments)
+
+
+def rfm_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return segments.rfm_scores(rfm_base(spark, raw_dir))
+
+
+def rfm_scores_approx(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return segments.rfm_scores(rfm_base(spark, raw_dir), approx=True)
+
+
+def rfm_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return segments.rfm_segments(rfm_scores(spark, raw_dir))
+
+
+def rfm_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return segments.rfm_summary(rfm_segments(spark, raw_dir))
+
+
+def clv_base(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = CleanTables(spark, raw_dir)
+    return segments.clv_base(t.orders, t.payments)
+
+
+def clv_predict(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return segments.clv_predict(clv_base(spark, raw_dir))
+
+
+def clv_segment_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return segments.clv_segment_summary(clv_predict(spark, raw_dir))
+
+
+def clv_overview(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return segments.clv_overview(clv_predict(spark, raw_dir))
+
+
+def group_shares(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = CleanTables(spark, raw_dir)
+    rfm_sum = segments.rfm_summary(segments.rfm_segments(segments.rfm_scores(segments.rfm_base(t.orders, t.payments))))
+    clv_sum = segments.clv_segment_summary(segments.clv_predict(segments.clv_base(t.orders, t.payments)))
+    return segments.group_shares(
+        reports.late_delivery_rate(t.orders, t.reviews), reports.payment_methods(t.payments), rfm_sum, clv_sum
+    )
+
+
+# ---- churn
+
+from pyspark.sql import functions as F  # noqa: E402
+
+from marketlens.operators import metrics  # noqa: E402
+from marketlens.plans import churn, delay, demand  # noqa: E402
+
+
+def _churn_labels(t: CleanTables) -> DataFrame:
+    return churn.churn_labels(churn.churn_features(t.orders, t.payments, t.reviews, t.lines))
+
+
+def churn_features(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = CleanTables(spark, raw_dir)
+    return churn.churn_features(t.orders, t.payments, t.reviews, t.lines)
+
+
+def churn_labels(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _churn_labels(CleanTables(spark, raw_dir))
+
+
+def churn_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return churn.churn_summary(_churn_labels(CleanTables(spark, raw_dir)))
+
+
+def churn_train_test_split(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return churn.train_test_split(_churn_labels(CleanTables(spark, raw_dir)))
+
+
+def _churn_data(spark, raw_dir) -> churn.ChurnData:
+    return churn.prepare(_churn_labels(CleanTables(spark, raw_dir)))
+
+
+def churn_logistic(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return churn.fit_model(_churn_data(spark, raw_dir), "Logistic Regression")[1]
+
+
+def churn_forest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return churn.fit_model(_churn_data(spark, raw_dir), "Random Forest")[1]
+
+
+def churn_boosting(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return churn.fit_model(_churn_data(spark, raw_dir), "Gradient Boosting")[1]
+
+
+def churn_cross_validation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return churn.cross_validate(spark, _churn_data(spark, raw_dir))
+
+
+def churn_model_comparison(spark: SparkSession, raw_dir: str) -> DataFrame:
+    data = _churn_data(spark, raw_dir)
+    fitted = churn.fit_all(data)
+    scored = {m: fitted[m][1] for m in churn.MODELS}
+    return churn.compare(churn.test_metrics(scored), churn.cross_validate(spark, data))
+
+
+def churn_roc_curves(spark: SparkSession, raw_dir: str) -> DataFrame:
+    fitted = churn.fit_all(_churn_data(spark, raw_dir))
+    return churn.roc_curves({m: fitted[m][1] for m in churn.MODELS})
+
+
+def churn_confusion_matrix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    fitted = churn.fit_all(_churn_data(spark, raw_dir))
+    scored = {m: fitted[m][1] for m in churn.MODELS}
+    best = churn.best_model_name(churn.compare(churn.test_metrics(scored), None))
+    return metrics.confusion_matrix(spark, scored[best], churn.LABEL)
+
+
+def churn_feature_importance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    model, _ = churn.fit_model(_churn_data(spark, raw_dir), "Random Forest")
+    return metrics.ranked_importances(spark, churn.FEATURES, model.featureImportances.toArray())
+
+
+# ---- demand
+
+def monthly_demand(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return demand.monthly_demand(CleanTables(spark, raw_dir).orders)
+
+
+def demand_features(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return demand.demand_features(monthly_demand(spark, raw_dir))
+
+
+def demand_time_holdout(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return demand.time_holdout(demand_features(spark, raw_dir))
+
+
+def _demand_inputs(spark, raw_dir):
+    from marketlens.plans.modeling import materialize
+
+    return materialize(demand_features(spark, raw_dir))
+
+
+def demand_forecast_linear(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return demand.forecast_linear(_demand_inputs(spark, raw_dir))
+
+
+def demand_forecast_forest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return demand.forecast_forest(_demand_inputs(spark, raw_dir))
+
+
+def forecast_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
+    f = _demand_inputs(spark, raw_dir)
+    return demand.forecast_metrics(demand.forecast_linear(f), demand.forecast_forest(f))
+
+
+def forecast_comparison(spark: SparkSession, raw_dir: str) -> DataFrame:
+    f = _demand_inputs(spark, raw_dir)
+    return demand.forecast_comparison(f, demand.forecast_linear(f), demand.forecast_forest(f))
+
+
+# ---- delivery delay
+
+def delay_features(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return delay.delay_features(CleanTables(spark, raw_dir).orders)
+
+
+def delay_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return delay.delay_model(delay_features(spark, raw_dir))[1]
+
+
+def delay_model_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
+    scored = delay_model(spark, raw_dir)
+    return metrics.accuracy(scored, delay.LABEL).crossJoin(metrics.roc_auc(scored, delay.LABEL))
+
+
+def delay_classification_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return metrics.classification_report(spark, delay_model(spark, raw_dir), delay.LABEL, delay.CLASS_NAMES)
+
+
+def delay_feature_importance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    model, _ = delay.delay_model(delay_features(spark, raw_dir))
+    return metrics.ranked_importances(spark, delay.FEATURES, model.featureImportances.toArray())
+
+
+# ---- summary
+
+def model_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from marketlens.plans.summary import model_summary as summarize
+
+    t = CleanTables(spark, raw_dir)
+    return summarize(spark, t)
+
+
+# ---- quality, ingestion and whole pipelines
+
+from marketlens.operators.profile import profile_tables  # noqa: E402
+from marketlens.plans import pipelines  # noqa: E402
+from marketlens.schemas import RAW_SCHEMAS  # noqa: E402
+from marketlens.session import run_folder  # noqa: E402
+from marketlens.sources.raw import ingest_check, read_raw_tables  # noqa: E402
+
+
+def data_quality_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    tables, _ = read_raw_tables(spark, raw_dir, list(RAW_SCHEMAS))
+    return profile_tables(tables)
+
+
+def raw_ingest_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return ingest_check(spark, raw_dir)
+
+
+def raw_to_warehouse_load(spark: SparkSession, raw_dir: str) -> DataFrame:
+    run = run_folder(spark, "load")
+    stored, _, _ = pipelines.raw_to_warehouse_load(spark, raw_dir, f"{run}/warehouse", f"{run}/staging")
+    return stored
+
+
+def _loaded_warehouse(spark: SparkSession, raw_dir: str) -> str:
+    run = run_folder(spark, "warehouse")
+    pipelines.raw_to_warehouse_load(spark, raw_dir, f"{run}/warehouse", f"{run}/staging")
+    return run
+
+
+def master_enrichment(spark: SparkSession, raw_dir: str) -> DataFrame:
+    run = _loaded_warehouse(spark, raw_dir)
+    master, _ = pipelines.master_enrichment(spark, f"{run}/warehouse", f"{run}/export")
+    return master
+
+
+def business_analytics_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    run = _loaded_warehouse(spark, raw_dir)
+    return pipelines.business_analytics_report(spark, f"{run}/warehouse", f"{run}/reports")
+
+
+def ml_model_training(spark: SparkSession, raw_dir: str) -> DataFrame:
+    run = _loaded_warehouse(spark, raw_dir)
+    return pipelines.ml_model_training(spark, f"{run}/warehouse", f"{run}/models")
+
+
+def end_to_end_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return pipelines.end_to_end_refresh(spark, raw_dir, run_folder(spark, "refresh"))

@@ -6,12 +6,17 @@ along the requested order (a leading sort key, a prefix of a string key,
 the high bits of a hash). Each bucket is totalled, the bucket totals are
 prefix-summed (few rows), and a window inside each bucket adds its own
 running total. Buckets must stay small; a good bucket key spreads rows evenly.
+
+When the caller knows the row count and it is at most ``SINGLE_TASK_ROWS``,
+a plain window is used instead: one task may then hold every row.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+SINGLE_TASK_ROWS = 2_000_000
+
 
 def running_totals(
     df: DataFrame,
@@ -20,13 +25,18 @@ def running_totals(
     values: dict[str, Column],
     partition_by: list[str] = (),
     descending: bool = False,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add inclusive running sums of ``values`` in ``order_by`` order, per ``partition_by`` group.
 
     ``buckets`` must not decrease along ``order_by`` (not increase when
     ``descending``); ``order_by`` must order rows totally if ties matter.
+    ``row_count``, when given and small, selects the single-window plan.
     """
     parts = list(partition_by)
+    if row_count is not None and row_count <= SINGLE_TASK_ROWS:
+        w = Window.partitionBy(*parts).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumns({k: F.sum(v).over(w) for k, v in values.items()})
     bnames = [f"_b{i}" for i in range(len(buckets))]
     base = df.withColumns({n: b for n, b in zip(bnames, buckets)})
     base = base.withColumns({f"_v_{k}": v for k, v in values.items()})
@@ -53,9 +63,12 @@ def row_numbers(
     buckets: list[Column],
     partition_by: list[str] = (),
     descending: bool = False,
+    row_count: int | None = None,
 ) -> DataFrame:
     """1-based row number in ``order_by`` order within each ``partition_by`` group."""
-    return running_totals(df, order_by, buckets, {name: F.lit(1).cast("long")}, partition_by, descending)
+    return running_totals(
+        df, order_by, buckets, {name: F.lit(1).cast("long")}, partition_by, descending, row_count
+    )
 
 
 def string_prefix_bucket(c: Column, length: int = 3) -> Column:

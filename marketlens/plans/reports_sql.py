@@ -180,8 +180,8 @@ _FENCES = """
 qs AS (SELECT p, p * (MAX(n) - 1)::DOUBLE AS pos FROM pv, (VALUES (0.25), (0.75)) t(p) GROUP BY p),
 qv AS (SELECT qs.p, MAX(CASE WHEN rk = floor(pos) THEN v END) AS a, MAX(CASE WHEN rk = ceil(pos) THEN v END) AS b,
               MAX(pos) - floor(MAX(pos)) AS frac FROM qs, pv GROUP BY qs.p),
-f AS (SELECT MAX(CASE WHEN p = 0.25 THEN a + (b - a) * frac END) AS q1,
-             MAX(CASE WHEN p = 0.75 THEN a + (b - a) * frac END) AS q3 FROM qv),
+f AS (SELECT MAX(CASE WHEN p = 0.25 THEN CASE WHEN frac >= 0.5 THEN b - (b - a) * (1.0 - frac) ELSE a + (b - a) * frac END END) AS q1,
+             MAX(CASE WHEN p = 0.75 THEN CASE WHEN frac >= 0.5 THEN b - (b - a) * (1.0 - frac) ELSE a + (b - a) * frac END END) AS q3 FROM qv),
 fences AS (SELECT q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower_bound, q3 + 1.5 * (q3 - q1) AS upper_bound FROM f)
 """
 
