@@ -45,8 +45,8 @@ def fractional_days(start: Column, end: Column) -> Column:
 
 
 def month_text(ts: Column) -> Column:
-    """'YYYY-MM' of a timestamp."""
-    return F.format_string("%04d-%02d", F.year(ts), F.month(ts))
+    """'YYYY-MM' of a timestamp; null stays null."""
+    return F.when(ts.isNotNull(), F.format_string("%04d-%02d", F.year(ts), F.month(ts)))
 
 
 def day_name(weekday: Column) -> Column:

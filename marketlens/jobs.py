@@ -400,3 +400,36 @@ def ml_model_training(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def end_to_end_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     return pipelines.end_to_end_refresh(spark, raw_dir, run_folder(spark, "refresh"))
+
+
+# ---- streaming
+
+from marketlens.streaming import ingest as stream_ingest  # noqa: E402
+from marketlens.streaming import revenue as stream_revenue  # noqa: E402
+
+
+def _stream_table(spark: SparkSession, raw_dir: str, source: str, key: str, clean) -> DataFrame:
+    run = run_folder(spark, f"stream-{source}")
+    stream = stream_ingest.read_stream(spark, f"{raw_dir.rstrip('/')}/{source}.parquet", source)
+    stream_ingest.maintain_table(spark, stream, f"{run}/table", f"{run}/checkpoint", key, clean)
+    return stream_ingest.read_maintained(spark, f"{run}/table")
+
+
+def incremental_order_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from marketlens.plans.cleaning import clean_orders as clean
+
+    return _stream_table(spark, raw_dir, "shop_orders", "order_id", clean)
+
+
+def incremental_review_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from marketlens.plans.cleaning import clean_reviews as clean
+
+    return _stream_table(spark, raw_dir, "order_reviews", "review_id", clean)
+
+
+def streaming_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    run = run_folder(spark, "stream-revenue")
+    stream = stream_ingest.read_stream(spark, f"{raw_dir.rstrip('/')}/shop_orders.parquet", "shop_orders")
+    payments = CleanTables(spark, raw_dir).payments
+    stream_revenue.run_monthly_revenue(spark, stream, payments, f"{run}/months", f"{run}/checkpoint")
+    return stream_revenue.read_monthly_revenue(spark, f"{run}/months")
