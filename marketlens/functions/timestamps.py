@@ -50,10 +50,11 @@ def month_text(ts: Column) -> Column:
 
 
 def day_name(weekday: Column) -> Column:
-    """English name of a Monday-0 weekday number."""
-    return F.element_at(F.array(*[F.lit(d) for d in DAY_NAMES]), weekday + 1)
+    """English name of a Monday-0 weekday number; null stays null."""
+    # Guarded: element_at with a null index is not reliably null.
+    return F.when(weekday.isNotNull(), F.element_at(F.array(*[F.lit(d) for d in DAY_NAMES]), weekday + 1))
 
 
 def month_name(month: Column) -> Column:
-    """Three-letter English name of a month number 1-12."""
-    return F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), month)
+    """Three-letter English name of a month number 1-12; null stays null."""
+    return F.when(month.isNotNull(), F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), month))

@@ -134,7 +134,9 @@ def clv_predict(base: DataFrame) -> DataFrame:
     tier = bin_by_edges(F.col("predicted_clv"), [F.col(quantile_name("predicted_clv", p)) for p in QUARTILES])
     labels = F.array(*[F.lit(t) for t in CLV_TIERS])
     return pred.crossJoin(F.broadcast(edges)).select(
-        *base.columns, "predicted_clv", F.element_at(labels, tier).alias("clv_segment")
+        *base.columns, "predicted_clv",
+        # Guarded: element_at with a null index is not reliably null.
+        F.when(tier.isNotNull(), F.element_at(labels, tier)).alias("clv_segment"),
     )
 
 
