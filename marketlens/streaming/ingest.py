@@ -41,7 +41,8 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    # Dynamic partition overwrite writes no _SUCCESS marker; any stored bucket counts.
+    return fs.exists(p) and any(st.isDirectory() for st in fs.listStatus(p))
 
 
 def merge_first_rows(batch: DataFrame, table_dir: str, key: str, clean, buckets: int = DEFAULT_BUCKETS) -> None:
