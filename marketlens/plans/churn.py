@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from marketlens.functions import floor_days, ratio_r2, rounded_mean_money
 from marketlens.operators import metrics
 from marketlens.operators.splits import stratified_folds, stratified_split
-from marketlens.plans.modeling import SEED, UNLIMITED_DEPTH, assemble, materialize, run_parallel, with_scores
+from marketlens.plans.modeling import SEED, TREE_OPTIONS, UNLIMITED_DEPTH, assemble, materialize, run_parallel, with_scores
 from marketlens.plans.reports import delivered, payments_per_order, reviews_per_order
 
 FEATURES = ["recency_days", "frequency", "monetary", "avg_order_value", "avg_review_score", "unique_products"]
@@ -131,14 +131,14 @@ def logistic(n_train: int) -> LogisticRegression:
 def forest(max_depth: int = UNLIMITED_DEPTH, trees: int = 100) -> RandomForestClassifier:
     return RandomForestClassifier(
         featuresCol="features", labelCol=LABEL, numTrees=trees, maxDepth=max_depth, maxBins=64,
-        featureSubsetStrategy="sqrt", impurity="gini", bootstrap=True, seed=SEED,
+        featureSubsetStrategy="sqrt", impurity="gini", bootstrap=True, seed=SEED, **TREE_OPTIONS,
     )
 
 
 def boosting(stages: int = 100) -> GBTClassifier:
     return GBTClassifier(
         featuresCol="features", labelCol=LABEL, maxIter=stages, maxDepth=3, stepSize=0.1, maxBins=64,
-        lossType="logistic", featureSubsetStrategy="all", seed=SEED,
+        lossType="logistic", featureSubsetStrategy="all", seed=SEED, **TREE_OPTIONS,
     )
 
 

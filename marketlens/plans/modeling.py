@@ -13,6 +13,12 @@ from marketlens.session import ensure_checkpoint_dir
 # Spark's deepest tree; deep enough that trees grow until their leaves are pure.
 UNLIMITED_DEPTH = 30
 SEED = 42
+# Deep trees: cache each row's node id instead of re-walking trees, and let
+# one pass over the data grow more nodes at once.
+TREE_OPTIONS = {"cacheNodeIds": True, "maxMemoryInMB": 1024, "checkpointInterval": 10}
+# Target rows per partition of a model input, and the fewest worth a task of their own.
+ROWS_PER_PARTITION = 500_000
+MIN_ROWS_PER_TASK = 2_000
 
 
 def assemble(df: DataFrame, features: list[str], out: str = "features") -> DataFrame:
@@ -35,6 +41,19 @@ def run_parallel(tasks: dict, workers: int = 4) -> dict:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint a model input so repeated fits and scorings do not recompute its joins."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Checkpoint a model input so repeated fits and scorings do not recompute its joins.
+
+    The stored copy is spread over the cluster's default parallelism (fewer
+    when there are too few rows to be worth it) and at most about
+    ``ROWS_PER_PARTITION`` rows per partition, so tree training uses every
+    core without tiny tasks.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    stored = df.checkpoint(eager=True)
+    rows = stored.count()
+    cores = min(spark.sparkContext.defaultParallelism, -(-rows // MIN_ROWS_PER_TASK))
+    want = max(1, cores, -(-rows // ROWS_PER_PARTITION))
+    if stored.rdd.getNumPartitions() < want and rows > 0:
+        stored = stored.repartition(want).checkpoint(eager=True)
+    return stored

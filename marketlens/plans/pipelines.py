@@ -45,25 +45,30 @@ def inventory(spark: SparkSession, warehouse_dir: str, names=None) -> DataFrame:
 def raw_to_warehouse_load(spark: SparkSession, raw_dir: str, warehouse_dir: str, staging_dir: str):
     """Read, profile and clean the raw extracts; write staging copies and replace the warehouse tables.
 
-    Returns (stored row counts, quality profile, unreadable sources).
+    The quality profile is stored beside the staging copies as
+    ``quality_profile``. Tables are written concurrently (independent Spark
+    jobs). Returns (stored row counts, quality profile, unreadable sources).
     """
+    from marketlens.operators.dedup import first_by_order
+    from marketlens.plans.modeling import run_parallel
+
     tables, failures = read_raw_tables(spark, raw_dir)
     profile = profile_tables(tables)
-    stored = []
-    for source, clean in CLEANERS.items():
-        if source not in tables:
-            continue
-        cleaned = clean(tables[source])
+    stored = [WAREHOUSE_NAMES[s] for s in CLEANERS if s in tables]
+
+    def load(source: str):
         name = WAREHOUSE_NAMES[source]
-        write_table(cleaned, warehouse_dir, name)
+        write_table(CLEANERS[source](tables[source]), warehouse_dir, name)
         write_staging(read_table(spark, warehouse_dir, name), staging_dir, source)
-        stored.append(name)
+
+    tasks = {s: (lambda s=s: load(s)) for s in CLEANERS if s in tables}
+    tasks["quality_profile"] = lambda: write_table(profile, staging_dir, "quality_profile")
     if "products" in tables:
         # Unfilled product measures, kept so a later merge can recompute medians.
-        from marketlens.operators.dedup import first_by_order
-
-        write_table(first_by_order(tables["products"], "product_id"), warehouse_dir, "raw_products")
-    return inventory(spark, warehouse_dir, stored), profile, failures
+        tasks["raw_products"] = lambda: write_table(
+            first_by_order(tables["products"], "product_id"), warehouse_dir, "raw_products")
+    run_parallel(tasks, workers=4)
+    return inventory(spark, warehouse_dir, stored), read_table(spark, staging_dir, "quality_profile"), failures
 
 
 def master_enrichment(spark: SparkSession, warehouse_dir: str, export_dir: str):
