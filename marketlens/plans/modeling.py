@@ -26,11 +26,17 @@ def assemble(df: DataFrame, features: list[str], out: str = "features") -> DataF
 
 
 def with_scores(predictions: DataFrame, label: str, keep: list[str]) -> DataFrame:
-    """Keep ``keep`` columns, the class-1 probability as ``score`` and a 0.5-threshold ``prediction``."""
+    """Keep ``keep`` columns, the class-1 probability as ``score`` and a 0.5-threshold ``prediction``.
+
+    The scored rows are checkpointed: a large forest is costly to ship and
+    apply, and every metric reads the same scores.
+    """
     score = vector_to_array(F.col("probability"))[1]
-    return predictions.select(
+    scored = predictions.select(
         *keep, score.alias("score"),
     ).withColumn("prediction", F.when(F.col("score") > 0.5, 1).otherwise(0).cast("int"))
+    ensure_checkpoint_dir(scored.sparkSession)
+    return scored.checkpoint(eager=True)
 
 
 def run_parallel(tasks: dict, workers: int = 4) -> dict:
