@@ -9,7 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import features, reports
+from marketlens.operators import metrics
+from marketlens.operators.profile import profile_tables
+from marketlens.plans import churn, delay, demand, features, pipelines, reports, segments
+from marketlens.schemas import RAW_SCHEMAS
+from marketlens.session import run_folder
+from marketlens.sources.raw import ingest_check, read_raw_tables
+from marketlens.streaming import ingest as stream_ingest
+from marketlens.streaming import revenue as stream_revenue
 from marketlens.tables import CleanTables
 
 
@@ -158,8 +165,6 @@ def executive_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # ---- segments
 
-from marketlens.plans import segments  # noqa: E402
-
 
 def rfm_base(spark: SparkSession, raw_dir: str) -> DataFrame:
     t = CleanTables(spark, raw_dir)
@@ -210,11 +215,6 @@ def group_shares(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # ---- churn
 
-from pyspark.sql import functions as F  # noqa: E402
-
-from marketlens.operators import metrics  # noqa: E402
-from marketlens.plans import churn, delay, demand  # noqa: E402
-
 
 def _churn_labels(t: CleanTables) -> DataFrame:
     return churn.churn_labels(churn.churn_features(t.orders, t.payments, t.reviews, t.lines))
@@ -354,12 +354,6 @@ def model_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # ---- quality, ingestion and whole pipelines
 
-from marketlens.operators.profile import profile_tables  # noqa: E402
-from marketlens.plans import pipelines  # noqa: E402
-from marketlens.schemas import RAW_SCHEMAS  # noqa: E402
-from marketlens.session import run_folder  # noqa: E402
-from marketlens.sources.raw import ingest_check, read_raw_tables  # noqa: E402
-
 
 def data_quality_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     tables, _ = read_raw_tables(spark, raw_dir, list(RAW_SCHEMAS))
@@ -404,9 +398,6 @@ def end_to_end_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # ---- streaming
 
-from marketlens.streaming import ingest as stream_ingest  # noqa: E402
-from marketlens.streaming import revenue as stream_revenue  # noqa: E402
-
 
 def _stream_table(spark: SparkSession, raw_dir: str, source: str, key: str, clean) -> DataFrame:
     run = run_folder(spark, f"stream-{source}")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketlens.operators.profile import profile_tables
 from marketlens.plans import cleaning, features, reports, segments
-from marketlens.schemas import RAW_SCHEMAS, WAREHOUSE_NAMES
+from marketlens.schemas import WAREHOUSE_NAMES
 from marketlens.sources.raw import nan_to_null, read_raw_tables
 from marketlens.sources.warehouse import export_text, read_table, write_staging, write_table
 from marketlens.tables import WarehouseTables
@@ -238,8 +238,3 @@ def merge_batch(spark: SparkSession, warehouse_dir: str, batch_dir: str, out_dir
         write_table(df, out_dir, name)
     return inventory(spark, out_dir)
 
-
-__all__ = [
-    "RAW_SCHEMAS", "business_analytics_report", "end_to_end_refresh", "inventory", "master_enrichment",
-    "merge_batch", "ml_model_training", "raw_to_warehouse_load", "nan_to_null",
-]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from marketlens.functions import (
     day_name,
     exact_mean,
-    fractional_days,
+    floor_days,
     micros_between,
     money,
     money_sum,
@@ -29,7 +29,6 @@ from marketlens.functions import (
 from marketlens.functions.money import cents
 from marketlens.operators.quantiles import exact_percentiles, quantile_name
 from marketlens.plans.features import late_flag
-from marketlens.functions.timestamps import floor_days
 
 DELIVERED = "delivered"
 

@@ -6,7 +6,7 @@ Tests compare the DataFrame plans in ``reports`` with these results.
 """
 
 from marketlens.plans.cleaning import with_clean_ctes
-from marketlens.plans.features import FEATURED_ORDERS_SQL, MASTER_BODY_SQL, MASTER_CTES
+from marketlens.plans.features import MASTER_BODY_SQL, MASTER_CTES
 
 # Half-up rounding of a non-negative exact mean to 2 places, in integer arithmetic.
 _MEAN_CENTS = "((2 * SUM(CAST(ROUND({v} * 100) AS BIGINT)) + COUNT({v})) // (2 * COUNT({v})))::DOUBLE / 100.0"

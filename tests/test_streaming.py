@@ -2,7 +2,7 @@
 
 import os
 
-from pyspark.sql import functions as F
+from pyspark.sql import Window, functions as F
 
 from marketlens import jobs
 from marketlens.streaming import ingest, revenue
@@ -12,7 +12,7 @@ from marketlens.tables import CleanTables
 def _land_in_files(spark, raw_dir, name, landing, parts):
     """Split a raw source into ``parts`` files in ingested_at order (earliest first)."""
     df = spark.read.parquet(os.path.join(raw_dir, f"{name}.parquet"))
-    ranked = df.withColumn("_part", F.ntile(parts).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("ingested_at", "line_no")))
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy("ingested_at", "line_no")))
     paths = []
     for p in range(1, parts + 1):
         path = os.path.join(landing, f"part{p:02d}")
