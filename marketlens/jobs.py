@@ -401,8 +401,10 @@ def end_to_end_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def _stream_table(spark: SparkSession, raw_dir: str, source: str, key: str, clean) -> DataFrame:
     run = run_folder(spark, f"stream-{source}")
-    stream = stream_ingest.read_stream(spark, f"{raw_dir.rstrip('/')}/{source}.parquet", source)
-    stream_ingest.maintain_table(spark, stream, f"{run}/table", f"{run}/checkpoint", key, clean)
+    path = f"{raw_dir.rstrip('/')}/{source}.parquet"
+    stream = stream_ingest.read_stream(spark, path, source)
+    buckets = stream_ingest.buckets_for(spark, path)
+    stream_ingest.maintain_table(spark, stream, f"{run}/table", f"{run}/checkpoint", key, clean, buckets)
     return stream_ingest.read_maintained(spark, f"{run}/table")
 
 

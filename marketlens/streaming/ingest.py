@@ -21,6 +21,18 @@ from marketlens.sources.raw import nan_to_null
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
+# Source bytes per bucket when the bucket count is derived from the source size.
+BYTES_PER_BUCKET = 128 * 1024 * 1024
+MAX_BUCKETS = 8192
+
+
+def buckets_for(spark: SparkSession, source: str, minimum: int = 16) -> int:
+    """A bucket count that keeps each bucket near ``BYTES_PER_BUCKET`` of source data."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(source)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = fs.getContentSummary(p).getLength() if fs.exists(p) else 0
+    return int(max(minimum, min(MAX_BUCKETS, -(-size // BYTES_PER_BUCKET))))
 
 
 def read_stream(spark: SparkSession, source: str, name: str, files_per_batch: int | None = None) -> DataFrame:
