@@ -21,6 +21,7 @@ from marketlens.operators import metrics
 from marketlens.operators.splits import stratified_folds, stratified_split
 from marketlens.plans.modeling import SEED, TREE_OPTIONS, UNLIMITED_DEPTH, assemble, materialize, run_parallel, with_scores
 from marketlens.plans.reports import delivered, payments_per_order, reviews_per_order
+from marketlens.session import ensure_checkpoint_dir
 
 FEATURES = ["recency_days", "frequency", "monetary", "avg_order_value", "avg_review_score", "unique_products"]
 LABEL = "is_churned"
@@ -101,6 +102,9 @@ class ChurnData:
 
 
 def prepare(labels: DataFrame, seed: int = SEED, folds: int = 5) -> ChurnData:
+    """Split and folds over labels computed once: the split and the folds each read the labels twice."""
+    ensure_checkpoint_dir(labels.sparkSession)
+    labels = labels.checkpoint(eager=True)
     split = stratified_split(labels, LABEL, "customer_id", seed)
     return ChurnData(materialize(stratified_folds(split, LABEL, "customer_id", folds)))
 

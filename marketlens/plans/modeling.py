@@ -18,7 +18,7 @@ SEED = 42
 TREE_OPTIONS = {"cacheNodeIds": True, "maxMemoryInMB": 1024, "checkpointInterval": 10}
 # Target rows per partition of a model input, and the fewest worth a task of their own.
 ROWS_PER_PARTITION = 500_000
-MIN_ROWS_PER_TASK = 2_000
+MIN_ROWS_PER_TASK = 5_000
 
 
 def assemble(df: DataFrame, features: list[str], out: str = "features") -> DataFrame:
