@@ -60,6 +60,9 @@ def materialize(df: DataFrame) -> DataFrame:
     rows = stored.count()
     cores = min(spark.sparkContext.defaultParallelism, -(-rows // MIN_ROWS_PER_TASK))
     want = max(1, cores, -(-rows // ROWS_PER_PARTITION))
-    if stored.rdd.getNumPartitions() < want and rows > 0:
+    have = stored.rdd.getNumPartitions()
+    if have < want and rows > 0:
         stored = stored.repartition(want).checkpoint(eager=True)
+    elif have > want:
+        stored = stored.coalesce(want).checkpoint(eager=True)
     return stored
