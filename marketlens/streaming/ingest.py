@@ -4,8 +4,9 @@ Each micro-batch is cleaned, then merged into the stored table: per key the
 row with the smallest ``line_no`` wins, so late rows can still replace
 earlier ones. The table is partitioned by a hash bucket of the key and a
 batch rewrites only the buckets it touches (dynamic partition overwrite).
-The merge is idempotent, so a batch replayed after a restart (Spark
-re-runs an uncommitted batch with the same id) changes nothing further.
+The merge is idempotent, and each batch is staged completely before it
+replaces any bucket, so a batch replayed after a stop (Spark re-runs an
+uncommitted batch with the same id) neither loses nor doubles rows.
 """
 
 from __future__ import annotations
@@ -49,39 +50,83 @@ def read_stream(spark: SparkSession, source: str, name: str, files_per_batch: in
     return reader.parquet(source)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _table_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
     # Dynamic partition overwrite writes no _SUCCESS marker; any stored bucket counts.
     return fs.exists(p) and any(st.isDirectory() for st in fs.listStatus(p))
 
 
-def merge_first_rows(batch: DataFrame, table_dir: str, key: str, clean, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge one batch of raw rows into the bucketed table at ``table_dir``."""
+def _complete(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p.suffix("/_SUCCESS"))
+
+
+def staging_path(table_dir: str, batch_id: int) -> str:
+    return f"{table_dir.rstrip('/')}_staging/batch={batch_id}"
+
+
+def stage_batch(batch: DataFrame, batch_id: int, table_dir: str, key: str, clean,
+                buckets: int = DEFAULT_BUCKETS) -> bool:
+    """Write the merged content of every bucket the batch touches to its staging folder.
+
+    Returns False when the batch touches nothing.
+    """
     spark = batch.sparkSession
     ensure_checkpoint_dir(spark)
     cleaned = clean(nan_to_null(batch)).withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
     cleaned = cleaned.checkpoint(eager=True)
     touched = [r[0] for r in cleaned.select(BUCKET).distinct().collect()]
     if not touched:
-        return
+        return False
     if _table_exists(spark, table_dir):
         stored = spark.read.parquet(table_dir).where(F.col(BUCKET).isin(touched))
         merged = first_by_order(stored.unionByName(cleaned), key)
     else:
         merged = cleaned
-    # Detach from the files about to be replaced before overwriting them.
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(table_dir))
+    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging_path(table_dir, batch_id))
+    return True
+
+
+def publish_staged(spark: SparkSession, batch_id: int, table_dir: str) -> None:
+    """Replace the staged buckets in the table (dynamic partition overwrite)."""
+    (spark.read.parquet(staging_path(table_dir, batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table_dir))
+
+
+def merge_first_rows(batch: DataFrame, batch_id: int, table_dir: str, key: str, clean,
+                     buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge one batch of raw rows into the bucketed table at ``table_dir``.
+
+    The new content of every touched bucket is first written, complete, to
+    a staging folder for the batch and only then moved into the table.
+    After a stop the batch is replayed with the same id: an incomplete
+    staging copy is recomputed from the untouched table, a complete one is
+    moved again, so no stop leaves a bucket without its rows.
+    """
+    spark = batch.sparkSession
+    staged = staging_path(table_dir, batch_id)
+    made_here = False
+    if not _complete(spark, staged):
+        if not stage_batch(batch, batch_id, table_dir, key, clean, buckets):
+            return
+        made_here = True
+    publish_staged(spark, batch_id, table_dir)
+    if made_here:
+        fs, p = _fs(spark, staged)
+        fs.delete(p, True)
 
 
 def maintain_table(spark: SparkSession, stream: DataFrame, table_dir: str, checkpoint_dir: str, key: str,
                    clean, buckets: int = DEFAULT_BUCKETS, wait: bool = True):
     """Run the upsert stream over everything available now; returns the finished query."""
     query = (
-        stream.writeStream.foreachBatch(lambda df, _: merge_first_rows(df, table_dir, key, clean, buckets))
+        stream.writeStream.foreachBatch(lambda df, batch_id: merge_first_rows(df, batch_id, table_dir, key, clean, buckets))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

@@ -54,3 +54,23 @@ def test_revenue_stream_restart_gives_batch_result(spark, tmp_path, sf_small):
     got = sorted(revenue.read_monthly_revenue(spark, out).collect())
     want = sorted(jobs.monthly_revenue(spark, sf_small).collect())
     assert got == want
+
+
+def test_stop_during_publish_is_repaired_by_replay(spark, tmp_path, sf_small):
+    from marketlens.plans.cleaning import clean_orders
+
+    raw = spark.read.parquet(os.path.join(sf_small, "shop_orders.parquet"))
+    first, second = raw.where("line_no % 2 = 0"), raw.where("line_no % 2 = 1")
+    table = str(tmp_path / "table")
+    ingest.merge_first_rows(first, 0, table, "order_id", clean_orders, 8)
+    assert ingest.stage_batch(second, 1, table, "order_id", clean_orders, 8)
+    # A stop half-way through the move: one touched bucket is gone from the table.
+    staged = ingest.staging_path(table, 1)
+    bucket = sorted(d for d in os.listdir(staged) if d.startswith(ingest.BUCKET))[0]
+    import shutil
+
+    shutil.rmtree(os.path.join(table, bucket))
+    ingest.merge_first_rows(second, 1, table, "order_id", clean_orders, 8)
+    got = ingest.read_maintained(spark, table)
+    want = jobs.clean_orders(spark, sf_small)
+    assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
