@@ -75,3 +75,34 @@ def test_refresh_resumes_after_the_last_finished_stage(spark, tmp_path, sf_small
     out = {r.stage: r for r in pipelines.end_to_end_refresh(spark, sf_small, work).collect()}
     assert out["model_training"].ran_now and not out["raw_load"].ran_now
     assert out["model_training"].rows == 7
+
+
+def _batches(spark, raw_dir, folder):
+    """Two batches cut from the raw tables by line_no parity (rows without it by a row hash)."""
+    out = []
+    for part in (0, 1):
+        path = os.path.join(folder, f"batch{part}")
+        for name in pipelines.CLEANERS:
+            df = read_raw(spark, raw_dir, name)
+            key = F.col("line_no") if "line_no" in df.columns else F.xxhash64(*df.columns)
+            df.where(F.pmod(key, F.lit(2)) == part).write.parquet(os.path.join(path, f"{name}.parquet"))
+        out.append(path)
+    return out
+
+
+def test_merge_is_idempotent_and_order_free(spark, tmp_path, sf_small):
+    a, b = _batches(spark, sf_small, str(tmp_path / "in"))
+    pipelines.raw_to_warehouse_load(spark, a, str(tmp_path / "a0"), str(tmp_path / "sa"))
+    pipelines.merge_batch(spark, str(tmp_path / "a0"), b, str(tmp_path / "ab"))
+    pipelines.merge_batch(spark, str(tmp_path / "ab"), b, str(tmp_path / "abb"))
+    pipelines.raw_to_warehouse_load(spark, b, str(tmp_path / "b0"), str(tmp_path / "sb"))
+    pipelines.merge_batch(spark, str(tmp_path / "b0"), a, str(tmp_path / "ba"))
+    pipelines.raw_to_warehouse_load(spark, sf_small, str(tmp_path / "full"), str(tmp_path / "sf"))
+    for name in ("dim_orders", "dim_customers", "dim_products", "dim_sellers", "fact_order_items",
+                 "fact_payments", "fact_reviews"):
+        full = read_table(spark, str(tmp_path / "full"), name)
+        cols = full.columns
+        want = sorted(full.collect())
+        for version in ("ab", "abb", "ba"):
+            got = sorted(read_table(spark, str(tmp_path / version), name).select(*cols).collect())
+            assert got == want, (name, version)
