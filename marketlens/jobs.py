@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import metrics
 from marketlens.operators.profile import profile_tables
-from marketlens.plans import churn, delay, demand, features, pipelines, reports, segments
+from marketlens.plans import churn, cleaning, delay, demand, features, pipelines, reports, segments, summary
+from marketlens.plans.modeling import materialize
 from marketlens.schemas import RAW_SCHEMAS
 from marketlens.session import run_folder
 from marketlens.sources.raw import ingest_check, read_raw_tables
@@ -296,8 +297,6 @@ def demand_time_holdout(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def _demand_inputs(spark, raw_dir):
-    from marketlens.plans.modeling import materialize
-
     return materialize(demand_features(spark, raw_dir))
 
 
@@ -346,10 +345,7 @@ def delay_feature_importance(spark: SparkSession, raw_dir: str) -> DataFrame:
 # ---- summary
 
 def model_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
-    from marketlens.plans.summary import model_summary as summarize
-
-    t = CleanTables(spark, raw_dir)
-    return summarize(spark, t)
+    return summary.model_summary(spark, CleanTables(spark, raw_dir))
 
 
 # ---- quality, ingestion and whole pipelines
@@ -409,15 +405,11 @@ def _stream_table(spark: SparkSession, raw_dir: str, source: str, key: str, clea
 
 
 def incremental_order_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
-    from marketlens.plans.cleaning import clean_orders as clean
-
-    return _stream_table(spark, raw_dir, "shop_orders", "order_id", clean)
+    return _stream_table(spark, raw_dir, "shop_orders", "order_id", cleaning.clean_orders)
 
 
 def incremental_review_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:
-    from marketlens.plans.cleaning import clean_reviews as clean
-
-    return _stream_table(spark, raw_dir, "order_reviews", "review_id", clean)
+    return _stream_table(spark, raw_dir, "order_reviews", "review_id", cleaning.clean_reviews)
 
 
 def streaming_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from marketlens.functions import (
     rounded_mean_money,
 )
 from marketlens.functions.money import cents
-from marketlens.operators.quantiles import exact_percentiles, quantile_name
+from marketlens.operators.quantiles import approx_percentiles, exact_percentiles, quantile_name
 from marketlens.plans.features import late_flag
 
 DELIVERED = "delivered"
@@ -338,8 +338,6 @@ def payment_fences(clean_payments: DataFrame, k: float = OUTLIER_K, approx: bool
                    accuracy: int = 10_000) -> DataFrame:
     """One row: q1, q3, iqr and the fences of ``payment_value``."""
     if approx:
-        from marketlens.operators.quantiles import approx_percentiles
-
         q = approx_percentiles(clean_payments, ["payment_value"], [0.25, 0.75], accuracy)
     else:
         q = exact_percentiles(clean_payments, ["payment_value"], [0.25, 0.75])
