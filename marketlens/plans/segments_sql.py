@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB) for RFM and CLV segmentation, over the raw tables."""
 
 from marketlens.plans.cleaning import with_clean_ctes
+from marketlens.plans.reports_sql import _MASTER_DELIVERED
 
 _PAID = """
 paid AS (SELECT o.order_id, o.customer_id, o.order_purchase_timestamp, p.payment_value
@@ -131,3 +132,25 @@ SELECT SUM(CAST(avg_order_value AS DECIMAL(18,2)))::DOUBLE / COUNT(avg_order_val
        SUM(customer_lifespan_days)::DOUBLE / COUNT(customer_lifespan_days) AS avg_lifespan,
        SUM(predicted_clv) / COUNT(predicted_clv) AS avg_clv
 FROM clv_predict""", "clean_orders", "clean_payments")
+
+
+def _group_shares_sql() -> str:
+    # The CLV chain repeats the RFM chain's identical `paid` step; keep one.
+    clv_chain = _CLV_SEGMENT_SUMMARY.replace(f", {_PAID.strip()},", ",", 1)
+    body = _RFM_SUMMARY + clv_chain + f"""
+, late AS (SELECT COUNT(*) FILTER (WHERE is_late_delivery = 0) AS on_time,
+                  COUNT(*) FILTER (WHERE is_late_delivery = 1) AS late FROM {_MASTER_DELIVERED}),
+methods AS (SELECT payment_type, COUNT(*) AS n FROM clean_payments GROUP BY payment_type),
+share_rows AS (
+  SELECT 'delivery' AS breakdown, 'On Time' AS group_value, on_time AS count FROM late
+  UNION ALL SELECT 'delivery', 'Late', late FROM late
+  UNION ALL SELECT 'payment_type', payment_type, n FROM methods
+  UNION ALL SELECT 'rfm_segment', Segment, total_customers FROM rfm_summary
+  UNION ALL SELECT 'clv_segment', clv_segment, customers FROM clv_segment_summary)
+SELECT breakdown, group_value, count,
+       (count * 100)::DOUBLE / SUM(count) OVER (PARTITION BY breakdown) AS share_pct
+FROM share_rows"""
+    return with_clean_ctes(body, "clean_orders", "clean_payments", "clean_shoppers", "clean_reviews")
+
+
+GROUP_SHARES_SQL = _group_shares_sql()
