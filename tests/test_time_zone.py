@@ -1,0 +1,24 @@
+"""Results do not depend on the session time zone: times carry no zone and are never shifted."""
+
+import pytest
+
+from marketlens import jobs
+
+ZONE_SENSITIVE = [
+    jobs.clean_orders, jobs.order_features, jobs.monthly_revenue, jobs.orders_by_hour,
+    jobs.orders_by_weekday, jobs.orders_by_month, jobs.delay_features,
+]
+
+
+@pytest.mark.parametrize("job", ZONE_SENSITIVE, ids=lambda j: j.__name__)
+def test_same_result_in_any_session_zone(spark, sf_small, job):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = sorted(job(spark, sf_small).collect())
+        # A zone with daylight-saving gaps inside the data's date range.
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        other = sorted(job(spark, sf_small).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == other
