@@ -1,4 +1,4 @@
-"""Results do not depend on the session time zone: times carry no zone and are never shifted."""
+"""Results do not depend on session settings: the time zone (times carry no zone) or ANSI mode."""
 
 import pytest
 
@@ -22,3 +22,19 @@ def test_same_result_in_any_session_zone(spark, sf_small, job):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc == other
+
+
+ANSI_SENSITIVE = [jobs.clean_orders, jobs.clean_payments, jobs.business_overview, jobs.rfm_scores, jobs.clv_predict]
+
+
+@pytest.mark.parametrize("job", ANSI_SENSITIVE, ids=lambda j: j.__name__)
+def test_same_result_without_ansi_mode(spark, sf_small, job):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        strict = sorted(job(spark, sf_small).collect())
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        lenient = sorted(job(spark, sf_small).collect())
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert strict == lenient
