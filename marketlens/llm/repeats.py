@@ -8,7 +8,7 @@ Anchors find the candidates. Word positions are taken modulo a period, and
 only positions in a difference cover of that period start an anchor. For any
 two equal passages some offset below the period falls on a cover position in
 both, so they share an anchor. Windows around shared anchors are then compared
-in full, by two independent 64-bit hashes.
+in full, by two independent hashes of 95 bits together.
 
 Null texts count as empty and lose nothing. Repeated rows are documents of
 their own, so their passages count as repeated. Columns other than ``doc_id``
@@ -26,13 +26,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm import tokens
-from marketlens.llm.tables import store
+from marketlens.llm.tables import KeyBits, store
 
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16), 31: (0, 1, 3, 8, 12, 18)}
 """Perfect difference sets: every distance modulo the period lies between two members."""
 
 _SECOND_BASE = np.uint64(0xA0761D6478BD642F)
-_PLACES = "gram bigint, gram_2 bigint, text_key bigint, start int, known boolean"
+_PLACES = "gram bigint, check int, text_key bigint, start int, known array<int>"
 
 
 def cover_for(window: int) -> tuple[int, tuple[int, ...]]:
@@ -41,42 +41,41 @@ def cover_for(window: int) -> tuple[int, tuple[int, ...]]:
     return period, COVERS[period]
 
 
-def _places(grams: np.ndarray, grams_2: np.ndarray, keys: np.ndarray, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _places(grams: np.ndarray, checks: np.ndarray, keys: np.ndarray, starts: np.ndarray, twice: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Rows for a global count of grams.
 
-    A gram that occurs twice within the batch is known to be repeated. All its
-    places are marked so and spread by a gram of their own; one more row stands
-    for the gram itself, so a frequent gram sends one row a batch.
+    A gram that occurs at two places of the batch, or in a text that does
+    (``twice``), is known to be repeated. Its places need no count: they go out
+    in one row a text. One more row stands for the gram, so a frequent gram
+    sends one row a batch.
     """
     if not len(grams):
         return
-    order = np.argsort(grams, kind="stable")
-    same = grams[order][1:] == grams[order][:-1]
-    same &= grams_2[order][1:] == grams_2[order][:-1]
-    first = np.concatenate([[True], ~same])
-    known = ~first
-    known[:-1] |= same
-    ask, tell = order[first], order[known]
-    own = tokens.mix(keys[tell] + starts[tell].astype(np.uint64))
+    order = np.lexsort((checks, grams))
+    same = (grams[order][1:] == grams[order][:-1]) & (checks[order][1:] == checks[order][:-1])
+    ask = np.sort(order[np.concatenate([[True], ~same])])
+    known = twice.copy()
+    known[order[1:][same]] = known[order[:-1][same]] = True
+    tell = np.flatnonzero(known)
+    tell = tell[np.argsort(keys[tell], kind="stable")]
+    texts, first = np.unique(keys[tell], return_index=True)
+    offsets = np.concatenate([np.zeros(len(ask), np.int32), first, [len(tell)]]).astype(np.int32)
+    single = np.arange(len(offsets)) < len(ask)
+    lists = pa.ListArray.from_arrays(pa.array(offsets, mask=single), pa.array(starts[tell].astype(np.int32)))
+    none = np.zeros(len(texts), np.int64)
     columns = [
-        np.concatenate([grams[ask], own]).view(np.int64),
-        np.concatenate([grams_2[ask], own]).view(np.int64),
-        np.concatenate([keys[ask], keys[tell]]).view(np.int64),
-        np.concatenate([starts[ask], starts[tell]]).astype(np.int32),
-        np.repeat([False, True], [len(ask), len(tell)]),
+        np.concatenate([grams[ask].view(np.int64), tokens.mix(texts).view(np.int64)]), np.concatenate([checks[ask], none]).astype(np.int32),
+        np.concatenate([keys[ask], texts]).view(np.int64), np.concatenate([starts[ask], none - 1]).astype(np.int32),
     ]
-    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["gram", "gram_2", "text_key", "start", "known"])
+    yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in columns), lists], names=["gram", "check", "text_key", "start", "known"])
 
 
 def _repeated_starts(places: DataFrame) -> DataFrame:
     """Per text, the starts whose gram occurs at two places or more."""
-    count = F.count(F.lit(1)).over(Window.partitionBy("gram", "gram_2"))
-    return (
-        places.withColumn("n", count)
-        .where(F.col("known") | (F.col("n") > 1))
-        .groupBy("text_key")
-        .agg(F.collect_set("start").alias("starts"))
-    )
+    count = F.count(F.lit(1)).over(Window.partitionBy("gram", "check"))
+    found = places.withColumn("n", count).where("known is not null or n > 1")
+    starts = F.coalesce("known", F.array("start"))
+    return found.groupBy("text_key").agg(F.array_distinct(F.flatten(F.collect_set(starts))).alias("starts"))
 
 
 def _spread(starts: list[int], before: int, after: int, size: int) -> np.ndarray:
@@ -113,12 +112,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
             starts = starts[chosen]
             grams = tokens.hash_ngrams(words.hashes, words.bounds[owner] + starts, anchor)
             keys = batch.column("text_key").to_numpy().view(np.uint64)
-            yield from _places(grams, np.zeros_like(grams), keys[owner], starts)
+            nothing = np.zeros(len(grams), np.int64)
+            yield from _places(grams, nothing, keys[owner], starts, nothing > 0)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tokens.text_blocks(batches):
+            keys, rows, copies = np.unique(batch.column("text_key").to_numpy().view(np.uint64), return_index=True, return_counts=True)
+            batch = batch.take(pa.array(rows))
             words = tokens.hash_words(batch.column("text"))
-            keys = batch.column("text_key").to_numpy().view(np.uint64)
             found = [
                 np.flatnonzero(_spread(marks.as_py(), period - 1, 1, int(words.bounds[i + 1] - words.bounds[i]) - window + 1))
                 for i, marks in enumerate(batch.column("starts"))
@@ -126,26 +127,22 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
             owner = np.repeat(np.arange(len(found)), [len(x) for x in found])
             starts = np.concatenate(found)
             at = words.bounds[owner] + starts
-            yield from _places(
-                tokens.hash_ngrams(words.hashes, at, window),
-                tokens.hash_ngrams(words.hashes, at, window, _SECOND_BASE),
-                keys[owner],
-                starts,
-            )
+            checks = (tokens.hash_ngrams(words.hashes, at, window, _SECOND_BASE) >> np.uint64(33)).astype(np.int64)
+            yield from _places(tokens.hash_ngrams(words.hashes, at, window), checks, keys[owner], starts, copies[owner] > 1)
 
     def untouched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Finish texts without a shared anchor; pass on the others with their text."""
+        """Finish texts that share no anchor; pass on the others with their text."""
         for batch in batches:
-            n_words, digests = [], []
-            for text, marks in zip(batch.column("text"), batch.column("starts"), strict=True):
-                words = text.as_py().encode().split()
+            opened = marked.value.may_hold(batch.column("text_key").to_numpy().view(np.uint64))
+            n_words, digests, texts = [], [], []
+            for text, shared in zip(batch.column("text").to_pylist(), opened.tolist(), strict=True):
+                words = text.encode().split()
                 n_words.append(len(words))
-                digests.append(None if marks.is_valid else _digest(words))
-            done = batch.column("starts").is_null()
-            text = pa.compute.if_else(done, pa.scalar(None, batch.column("text").type), batch.column("text"))
+                digests.append(None if shared else _digest(words))
+                texts.append(text if shared else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_key"), text, batch.column("starts"), pa.array(n_words, pa.int64()), pa.array(digests, pa.string())],
-                names=["doc_id", "text_key", "text", "starts", "n_words", "kept_sha256"],
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(texts, pa.string()), pa.array(n_words, pa.int64()), pa.array(digests, pa.string())],
+                names=["doc_id", "text_key", "text", "n_words", "kept_sha256"],
             )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,23 +160,18 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
                 names=["doc_id", "n_words", "n_removed", "kept_text", "kept_sha256"],
             )
 
-    spark = docs.sparkSession
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
-    shared = _repeated_starts(texts.select("text_key", "text").mapInArrow(anchors, _PLACES))
+    shared = store(_repeated_starts(texts.select("text_key", "text").mapInArrow(anchors, _PLACES)), "anchors")
+    marked = docs.sparkSession.sparkContext.broadcast(KeyBits.of(shared, "text_key"))
     first = store(
-        texts.join(shared, "text_key", "left").select("doc_id", "text_key", "text", "starts").mapInArrow(
-            untouched, f"doc_id {id_type}, text_key bigint, text string, starts array<int>, n_words bigint, kept_sha256 string"
-        ),
-        "repeats",
-    )
-    open_texts = first.where(F.col("starts").isNotNull())
-    repeated = _repeated_starts(open_texts.select("text_key", "text", "starts").mapInArrow(windows, _PLACES))
-    rest = open_texts.select("doc_id", "text_key", "text", "n_words").join(
-        repeated.withColumnRenamed("starts", "repeated"), "text_key", "left"
+        texts.mapInArrow(untouched, f"doc_id {id_type}, text_key bigint, text string, n_words bigint, kept_sha256 string"), "repeats"
     )
+    open_texts = first.where("text is not null").select("doc_id", "text_key", "text", "n_words")
+    repeated = _repeated_starts(open_texts.join(shared, "text_key").select("text_key", "text", "starts").mapInArrow(windows, _PLACES))
+    rest = open_texts.join(repeated.withColumnRenamed("starts", "repeated"), "text_key", "left")
     schema = f"doc_id {id_type}, n_words bigint, n_removed bigint, kept_text string, kept_sha256 string"
-    whole = first.where(F.col("starts").isNull()).select(
+    whole = first.where("text is null").select(
         "doc_id", "n_words", F.lit(0).cast("bigint").alias("n_removed"), F.lit(None).cast("string").alias("kept_text"), "kept_sha256"
     )
     return whole.unionByName(rest.mapInArrow(cut, schema))

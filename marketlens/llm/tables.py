@@ -67,14 +67,17 @@ class KeyBits:
         return (self.words[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
 
 
-def whole_runs(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int = 20_000) -> Iterator[pa.Table]:
+RUN_ROWS, RUN_BYTES = 20_000, 16 << 20
+
+
+def whole_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Regroup the batches of a partition sorted by ``keys`` so that no run of equal keys is cut."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
             continue
         held.append(batch)
-        if sum(b.num_rows for b in held) < rows:
+        if sum(b.num_rows for b in held) < RUN_ROWS and sum(b.nbytes for b in held) < RUN_BYTES:
             continue
         table = pa.Table.from_batches(held).combine_chunks()
         changes = run_starts(table, keys)
