@@ -10,11 +10,14 @@ threshold. The join is exact:
    are ruled out by size, by the place of the common shingle and by a 512-bit
    parity sketch: every shingle in only one of two sets flips one bit, so more
    differing bits than the threshold allows prove that the sets don't link.
-3. What is left joins groups into clusters. Their members are compared in full.
+3. The members of the groups that are left are split into clusters. Two linked
+   sets differ in a limited number of shingles. Dealt to more bins than that,
+   they have an equal bin; sets without one don't link.
+4. The sets of a cluster are compared in full.
 
 Only stars (a node and the smallest node it reaches) leave a task, never all
-pairs of a group. Lists and clusters above ``BLOCK`` rows are cut into blocks,
-and pairs of blocks are compared in tasks of their own.
+pairs of a group. Long lists and large clusters are cut into blocks, and pairs
+of blocks are compared in tasks of their own.
 
 Texts without words have an empty set and link with nothing. Null texts count
 as empty. Repeated rows link like copies. Columns other than ``doc_id`` and
@@ -27,14 +30,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm import tokens
 from marketlens.llm.graph import components, local_stars
 from marketlens.llm.tables import KeyBits, run_starts, store, whole_runs
 
-BLOCK = 4096
+BLOCK_ROWS = 4096
+BLOCK_SHINGLES = 1 << 20
+"""Sizes of the blocks in which long lists and large clusters are compared."""
 SKETCH_WORDS = 8
 COMMON_SHARE = 0.001
 """Shingles in about this share of the documents or more come last in the order."""
@@ -138,14 +143,14 @@ def _profile(docs: DataFrame, n: int, percent: int, common: np.ndarray) -> DataF
     )
 
 
-def _cut_in_blocks(rows: DataFrame, size, key) -> DataFrame:
-    """Deal the rows of a large list to pairs of blocks (columns lo, hi), so that any two rows meet."""
-    blocks = F.ceil(size / F.lit(BLOCK)).cast("int")
+def _cut_in_blocks(rows: DataFrame, blocks: Column, key: str) -> DataFrame:
+    """Deal the rows of a list to pairs of its blocks (columns lo, hi), so that any two rows meet."""
+    blocks = blocks.cast("int")
     return (
-        rows.withColumn("own", F.pmod(F.xxhash64(key), blocks).cast("int"))
+        rows.withColumn("block", F.pmod(F.xxhash64(key), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns({"lo": F.least("own", "other"), "hi": F.greatest("own", "other")})
-        .drop("own", "other")
+        .withColumns({"lo": F.least("block", "other"), "hi": F.greatest("block", "other")})
+        .drop("other")
     )
 
 
@@ -168,7 +173,7 @@ def _group_links(groups: DataFrame, percent: int) -> DataFrame:
     listed = postings.withColumn("listed", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("listed > 1")
     ends = [f"{end}_{s}" for s in _SKETCH for end in ("all", "any")]
     rows = _cut_in_blocks(
-        listed.join(groups.select("group_key", "n_shingles", *ends), "group_key"), F.col("listed"), F.col("group_key")
+        listed.join(groups.select("group_key", "n_shingles", *ends), "group_key"), F.ceil(F.col("listed") / BLOCK_ROWS), "group_key"
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,6 +198,48 @@ def _group_links(groups: DataFrame, percent: int) -> DataFrame:
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a bigint, b bigint")
 
 
+def _bin_links(docs: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links between candidate sets with an equal bin of shingles: each set with the smallest of that bin.
+
+    The number of bins follows from the size. Sizes are classed so that linked
+    sets are in the same class or in neighbouring ones, and every set is binned
+    for its own class and the next. A set with so many empty bins that only
+    those might be equal gets one more mark that stands for them.
+    """
+    candidates = docs.sparkSession.sparkContext.broadcast(KeyBits.of(members, "set_key"))
+    ratio = 100 / percent
+
+    def bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tokens.text_blocks(batches):
+            sets = Sets(batch.column("text"), n)
+            keys, first = np.unique(sets.keys(), return_index=True)
+            hit = candidates.value.may_hold(keys) & (sets.sizes[first] > 0)
+            keys, first = keys[hit], first[hit]
+            size = sets.sizes[first]
+            shingles = sets.hashes[tokens.ranges(sets.bounds[first], size)]
+            owner = np.repeat(np.arange(len(keys)), size)
+            level = np.floor(np.log(np.maximum(size, 1)) / np.log(ratio) + 1e-9).astype(np.int64)
+            for own in (level, level + 1):
+                count = (1.2 * (ratio - 1) * ratio ** (own + 1)).astype(np.int64) + 3
+                offset = np.cumsum(count) - count
+                place = offset[owner] + (tokens.mix(shingles) % count[owner].astype(np.uint64)).astype(np.int64)
+                sums = np.zeros(int(count.sum()), np.uint64)
+                np.add.at(sums, place, tokens.mix(shingles + np.uint64(7)))
+                used = np.unique(place)
+                of = np.searchsorted(offset, used, side="right") - 1
+                label = tokens.mix(own.astype(np.uint64) + np.uint64(1))
+                marks = tokens.mix(sums[used] + label[of] * (used - offset[of] + 2).astype(np.uint64))
+                full = np.bincount(of, minlength=len(keys))
+                weak = full <= np.floor(size * (ratio - 1) + 1e-9)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate([marks, label[weak]]).view(np.int64)), pa.array(np.concatenate([keys[of], keys[weak]]).view(np.int64))],
+                    names=["mark", "a"],
+                )
+
+    low = F.min("a").over(Window.partitionBy("mark"))
+    return docs.select("text").mapInArrow(bins, "mark bigint, a bigint").withColumn("b", low).where("a != b").select("a", "b").distinct()
+
+
 def _full_sets(docs: DataFrame, members: DataFrame, n: int) -> DataFrame:
     """The candidates' whole shingle sets, computed again from the texts."""
     candidates = docs.sparkSession.sparkContext.broadcast(KeyBits.of(members, "set_key"))
@@ -215,7 +262,7 @@ def _set_links(rows: DataFrame, percent: int) -> DataFrame:
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = ["cluster", "lo", "hi"]
-        for table in whole_runs(batches, keys, rows=2000):
+        for table in whole_runs(batches, keys):
             starts = run_starts(table, keys)
             for first, end in zip(starts, np.append(starts[1:], table.num_rows), strict=True):
                 run = table.slice(first, end - first)
@@ -281,19 +328,15 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
         *(f(s).alias(f"{end}_{s}") for s in _SKETCH for end, f in (("all", F.bit_and), ("any", F.bit_or))),
     )
     groups = store(groups, "groups")
-    clusters = components(_group_links(groups, percent)).withColumnsRenamed({"node": "group_key", "component": "cluster"})
-    members = (
-        sets.select("set_key", "group_key", "n_docs", *_SKETCH)
-        .join(clusters, "group_key", "left")
-        .join(groups.where("n_sets > 1").select("group_key", F.lit(True).alias("alike")), "group_key", "left")
-        .where("cluster is not null or alike")
-        .withColumn("cluster", F.coalesce("cluster", "group_key")).drop("alike", "group_key")
-    )
-    members = store(members, "members")
-    sized = members.join(members.groupBy("cluster").agg(F.count(F.lit(1)).alias("listed")), "cluster")
-    full = sized.join(_full_sets(docs, members, n), "set_key")
-    full = full.withColumn("block", F.pmod(F.xxhash64("set_key"), F.ceil(F.col("listed") / BLOCK)).cast("int"))
-    found = store(_set_links(_cut_in_blocks(full, F.col("listed"), F.col("set_key")), percent), "set-links")
+    links = store(_group_links(groups, percent), "group-links")
+    alike = groups.where("n_sets > 1").select("group_key")
+    listed = links.select(F.col("a").alias("group_key")).union(links.select("b")).union(alike).distinct()
+    candidates = store(sets.join(listed, "group_key", "left_semi").select("set_key"), "candidates")
+    clusters = components(_bin_links(docs, candidates, n, percent)).withColumnsRenamed({"node": "set_key", "component": "cluster"})
+    members = store(sets.select("set_key", "n_docs", "n_shingles", *_SKETCH).join(clusters, "set_key"), "members")
+    sized = members.join(members.groupBy("cluster").agg(F.sum("n_shingles").alias("listed")), "cluster").drop("n_shingles")
+    full = _cut_in_blocks(sized.join(_full_sets(docs, members, n), "set_key"), F.ceil(F.col("listed") / BLOCK_SHINGLES), "set_key")
+    found = store(_set_links(full, percent), "set-links")
     joined = components(found.select("a", "b")).withColumnRenamed("node", "set_key")
     links = found.groupBy(F.col("a").alias("set_key")).agg(F.sum("n_links").alias("linked"))
     facts = sets.select("set_key", "n_docs").join(joined, "set_key", "left").join(links, "set_key", "left")
