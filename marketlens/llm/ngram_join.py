@@ -171,23 +171,22 @@ def _group_links(groups: DataFrame, percent: int) -> DataFrame:
     """Links between groups whose members may link, as stars."""
     postings = groups.select("group_key", F.posexplode("prefix").alias("place", "shingle"))
     listed = postings.withColumn("listed", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("listed > 1")
-    ends = [f"{end}_{s}" for s in _SKETCH for end in ("all", "any")]
+    ends = [c for s in _SKETCH for c in (F.col(f"all_{s}"), F.col(f"any_{s}").bitwiseXOR(F.col(f"all_{s}")).alias(f"mixed_{s}"))]
     rows = _cut_in_blocks(
         listed.join(groups.select("group_key", "n_shingles", *ends), "group_key"), F.ceil(F.col("listed") / BLOCK_ROWS), "group_key"
-    )
+    ).drop("listed", "block")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_runs(batches, ["shingle", "lo", "hi"]):
             size, place, group = (table.column(c).to_numpy() for c in ("n_shingles", "place", "group_key"))
-            all_, any_ = (np.stack([table.column(f"{end}_{s}").to_numpy() for s in _SKETCH], axis=1) for end in ("all", "any"))
-            fixed = ~(all_ ^ any_)
+            bits, mixed = (np.stack([table.column(f"{end}_{s}").to_numpy() for s in _SKETCH], axis=1) for end in ("all", "mixed"))
             found = []
             for a, b in _neighbours(table, ["shingle", "lo", "hi"]):
                 need = _need(size[a], size[b], percent)
                 reach = np.minimum(place[a], place[b]) + np.minimum(size[a] - place[a], size[b] - place[b])
                 ok = (np.minimum(size[a], size[b]) >= need) & (reach >= need)
                 a, b, need = a[ok], b[ok], need[ok]
-                differ = np.bitwise_count((all_[a] ^ all_[b]) & fixed[a] & fixed[b]).sum(axis=1, dtype=np.int64)
+                differ = np.bitwise_count((bits[a] ^ bits[b]) & ~mixed[a] & ~mixed[b]).sum(axis=1, dtype=np.int64)
                 ok = differ <= size[a] + size[b] - 2 * need
                 found.append((group[a[ok]], group[b[ok]]))
             if found:
