@@ -14,30 +14,31 @@ labelled samples of both kinds, no token is added. Columns other than
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ASSIGNMENT = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-ACCESS_KEY = r"AKIA[A-Z0-9]+"
-HEX = r"[0-9a-f]+"
-TOKEN = r"(?=[0-9]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}"
+ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
+HEX = r"[0-9a-f]{24,}"
+TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}"
 """Tokens that the character models judge; plain numbers are none."""
 
 KINDS = ("assign", "access", "hex", "random")
 CODES = 128
-TRAINING_DOCUMENTS = 20_000
+TRAINING_DOCUMENTS = 5_000
 """About how many documents give ordinary identifiers for training; random strings come from all."""
 LEAST_RATIO = 10.0
 """Log-likelihood ratio from which a token counts as random: odds of about 20,000 to 1."""
 
 
-def _spans(text: Column, pattern: str, kind: str, gate: str | None = None, value: int = 2, least: int = 0) -> Column:
+def _spans(text: Column, pattern: str, kind: str, gate: Column, value: int = 2, least: int = 0) -> Column:
     """Leftmost matches of a pattern as (start, rank, end, kind, value), in code points.
 
     A match and the text since the one before it are read together, so the sums
-    of their lengths are the offsets. Texts in which ``gate`` finds nothing are
-    skipped. Matches whose value is shorter than ``least`` are dropped.
+    of their lengths are the offsets. That reads a text slowly, so ``gate`` tells
+    first which texts can have a match. Matches whose value is shorter than ``least`` are dropped.
     """
     scan = F.lit(rf"\G((?s:.*?))({pattern})")
     parts = F.arrays_zip(
@@ -55,7 +56,21 @@ def _spans(text: Column, pattern: str, kind: str, gate: str | None = None, value
 
     none = F.array().cast(f"array<{struct}>")
     found = F.filter(F.aggregate(parts, none, add), lambda span: F.length(span["value"]) >= least)
-    return F.when(text.rlike(gate or pattern), found).otherwise(none)
+    return F.when(gate, found).otherwise(none)
+
+
+def _has_name() -> Column:
+    """Whether a text has a name that an assignment may start with."""
+    lower = F.lower("text")
+    return reduce(Column.__or__, (lower.contains(name) for name in ("password", "passwd", "secret", "token", "apikey", "api_key")))
+
+
+def _has_key() -> Column:
+    return F.col("text").contains("AKIA")
+
+
+def _has_hex() -> Column:
+    return F.col("text").rlike(HEX)
 
 
 def pattern_spans(docs: DataFrame) -> DataFrame:
@@ -63,21 +78,19 @@ def pattern_spans(docs: DataFrame) -> DataFrame:
     text = F.col("text")
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
         "doc_id", "text",
-        _spans(text, ASSIGNMENT, "assign", value=4, least=6).alias("assign"),
-        _spans(text, ACCESS_KEY, "access", gate="AKIA[A-Z0-9]{16}", least=20).alias("access"),
-        _spans(text, HEX, "hex", gate="[0-9a-f]{24}", least=24).alias("hex"),
+        _spans(text, ASSIGNMENT, "assign", _has_name(), value=4, least=6).alias("assign"),
+        _spans(text, ACCESS_KEY, "access", _has_key()).alias("access"),
+        _spans(text, HEX, "hex", _has_hex()).alias("hex"),
     )
 
 
 def labelled_samples(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """Training tokens: values that a pattern found (random), and words from about ``documents`` texts (not)."""
-    found = pattern_spans(docs)
-    random = found.where(F.size("hex") + F.size("access") > 0).select(
-        F.explode(F.transform(F.concat("hex", "access"), lambda span: span["value"])).alias("token"), F.lit(True).alias("random")
-    )
+    """Training tokens: access keys and hex strings (random), and words from about ``documents`` texts (not)."""
+    value = F.regexp_extract_all("text", F.lit(f"{ACCESS_KEY}|{HEX}"), F.lit(0))
+    random = docs.where(_has_key() | _has_hex()).select(F.explode(value).alias("token"), F.lit(True).alias("random"))
     total = max(1, docs.count())
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < F.lit(math.ceil(1e6 * min(1.0, documents / total)))
-    words = docs.where(draw).select(F.explode(F.regexp_extract_all("text", F.lit(r"\b[A-Za-z_]{4,}\b"), F.lit(0))).alias("token"))
+    words = docs.where(draw).select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z_]{4,}"), F.lit(0))).alias("token"))
     return random.union(words.select("token", F.lit(False)))
 
 
@@ -112,17 +125,25 @@ def find_secrets(docs: DataFrame, ratios: list[float] | None, least: float = LEA
         return found.drop("text").withColumn("spans", F.col("base"))
     table = F.array(*map(F.lit, ratios))
 
-    def is_random(span: Column) -> Column:
-        token = span["value"]
-        code = lambda at: F.ascii(F.substr(token, at, F.lit(1)))
+    def is_random(token: Column) -> Column:
+        codes = F.transform(F.split(token, ""), F.ascii)
+        start = F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("last"))
         ratio = F.aggregate(
-            F.sequence(F.lit(1), F.length(token) - 1), F.lit(0.0), lambda total, at: total + F.get(table, code(at) * CODES + code(at + 1))
+            codes, start,
+            lambda state, code: F.struct(
+                (state["total"] + F.when(state["last"] > 0, F.get(table, state["last"] * CODES + code)).otherwise(0.0)).alias("total"), code.alias("last")
+            ),
+            lambda state: state["total"],
         )
-        free = ~F.exists("base", lambda base: (base["start"] < span["end"]) & (span["start"] < base["end"]))
-        return free & (ratio >= least)
+        return ratio >= least
+
+    def is_new(span: Column) -> Column:
+        taken = F.exists("base", lambda base: (base["start"] < span["end"]) & (span["start"] < base["end"]))
+        return F.array_contains("random", span["value"]) & ~taken
 
-    judged = F.filter(_spans(F.col("text"), TOKEN, "random"), is_random)
-    return found.withColumn("spans", F.array_sort(F.concat("base", judged))).drop("text")
+    judged = found.withColumn("random", F.filter(F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0)), is_random))
+    added = F.filter(_spans(F.col("text"), TOKEN, "random", F.size("random") > 0), is_new)
+    return judged.withColumn("spans", F.array_sort(F.concat("base", added))).drop("text", "random")
 
 
 def _joined(spans: str) -> Column:
