@@ -21,6 +21,11 @@ def money_sum(c: Column) -> Column:
     return F.sum(money(c))
 
 
+def unrounded_sum(c: Column) -> Column:
+    """Sum that keeps parts of a cent and doesn't depend on row order (an aggregate)."""
+    return F.sum(c.cast("decimal(28,10)")).cast("double")
+
+
 def cents(c: Column) -> Column:
     return (money(c) * 100).cast("long")
 

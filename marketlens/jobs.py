@@ -388,6 +388,13 @@ def ml_model_training(spark: SparkSession, raw_dir: str) -> DataFrame:
     return pipelines.ml_model_training(spark, f"{run}/warehouse", f"{run}/models")
 
 
+def warehouse_sql(spark: SparkSession, raw_dir: str, text: str = pipelines.LANES_SQL) -> DataFrame:
+    """A SELECT over the warehouse built from ``raw_dir``; by default, trade between states."""
+    run = _loaded_warehouse(spark, raw_dir)
+    pipelines.master_enrichment(spark, f"{run}/warehouse", f"{run}/export")
+    return pipelines.warehouse_sql(spark, f"{run}/warehouse", text)
+
+
 def end_to_end_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     return pipelines.end_to_end_refresh(spark, raw_dir, run_folder(spark, "refresh"))
 

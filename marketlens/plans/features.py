@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from marketlens.functions import floor_days, fractional_hours, money_sum
+from marketlens.functions import floor_days, fractional_hours
+from marketlens.functions.money import unrounded_sum
 from marketlens.plans.cleaning import with_clean_ctes
 
 FEATURE_COLUMNS = (
@@ -47,7 +48,7 @@ def order_features(clean_orders: DataFrame) -> DataFrame:
 def payment_summary(clean_payments: DataFrame) -> DataFrame:
     """Per order: exact total paid, most instalments, number of distinct payment types."""
     return clean_payments.groupBy("order_id").agg(
-        money_sum(F.col("payment_value")).cast("double").alias("total_payment"),
+        unrounded_sum(F.col("payment_value")).alias("total_payment"),
         F.max("payment_installments").cast("int").alias("num_installments"),
         F.count_distinct("payment_type").alias("payment_types"),
     )

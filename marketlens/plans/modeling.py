@@ -16,9 +16,9 @@ SEED = 42
 # Deep trees: cache each row's node id instead of re-walking trees, and let
 # one pass over the data grow more nodes at once.
 TREE_OPTIONS = {"cacheNodeIds": True, "maxMemoryInMB": 1024, "checkpointInterval": 10}
-# Target rows per partition of a model input, and the fewest worth a task of their own.
-ROWS_PER_PARTITION = 500_000
-MIN_ROWS_PER_TASK = 5_000
+# Rows per partition of a small and of a large model input.
+FEW_ROWS, MANY_ROWS = 5_000, 500_000
+FEW_PARTITIONS = 64
 
 
 def assemble(df: DataFrame, features: list[str], out: str = "features") -> DataFrame:
@@ -29,9 +29,10 @@ def with_scores(predictions: DataFrame, label: str, keep: list[str]) -> DataFram
     """Keep ``keep`` columns, the class-1 probability as ``score`` and a 0.5-threshold ``prediction``.
 
     The scored rows are checkpointed: a large forest is costly to ship and
-    apply, and every metric reads the same scores.
+    apply, and every metric reads the same scores. A model that never saw
+    class 1 gives it the score 0.
     """
-    score = vector_to_array(F.col("probability"))[1]
+    score = F.coalesce(F.get(vector_to_array(F.col("probability")), F.lit(1)), F.lit(0.0))
     scored = predictions.select(
         *keep, score.alias("score"),
     ).withColumn("prediction", F.when(F.col("score") > 0.5, 1).otherwise(0).cast("int"))
@@ -49,20 +50,12 @@ def run_parallel(tasks: dict, workers: int = 4) -> dict:
 def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint a model input so repeated fits and scorings do not recompute its joins.
 
-    The stored copy is spread over the cluster's default parallelism (fewer
-    when there are too few rows to be worth it) and at most about
-    ``ROWS_PER_PARTITION`` rows per partition, so tree training uses every
-    core without tiny tasks.
+    Rows are dealt by hash to a number of partitions that follows from their
+    count alone, and sorted there. Tree training samples by partition, so the
+    same input gives the same model on any number of cores.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(df.sparkSession)
     stored = df.checkpoint(eager=True)
     rows = stored.count()
-    cores = min(spark.sparkContext.defaultParallelism, -(-rows // MIN_ROWS_PER_TASK))
-    want = max(1, cores, -(-rows // ROWS_PER_PARTITION))
-    have = stored.rdd.getNumPartitions()
-    if have < want and rows > 0:
-        stored = stored.repartition(want).checkpoint(eager=True)
-    elif have > want:
-        stored = stored.coalesce(want).checkpoint(eager=True)
-    return stored
+    parts = max(1, min(-(-rows // FEW_ROWS), FEW_PARTITIONS), -(-rows // MANY_ROWS))
+    return stored.repartition(parts, *df.columns).sortWithinPartitions(*df.columns).checkpoint(eager=True)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketlens.operators.dedup import first_by_order
@@ -18,7 +19,7 @@ from marketlens.plans import cleaning, features, reports, segments
 from marketlens.plans.modeling import run_parallel
 from marketlens.plans.summary import model_summary
 from marketlens.schemas import WAREHOUSE_NAMES
-from marketlens.sources.raw import nan_to_null, read_raw_tables
+from marketlens.sources.raw import nan_to_null, read_sound_tables
 from marketlens.sources.warehouse import export_text, read_table, write_staging, write_table
 from marketlens.tables import WarehouseTables
 
@@ -45,14 +46,21 @@ def inventory(spark: SparkSession, warehouse_dir: str, names=None) -> DataFrame:
     return out
 
 
+def _store_failures(spark: SparkSession, failures: dict[str, str], folder: str) -> None:
+    rows = spark.createDataFrame(list(failures.items()), "table_name string, error string")
+    write_table(rows.coalesce(1), folder, "load_failures")
+
+
 def raw_to_warehouse_load(spark: SparkSession, raw_dir: str, warehouse_dir: str, staging_dir: str):
     """Read, profile and clean the raw extracts; write staging copies and replace the warehouse tables.
 
     The quality profile is stored beside the staging copies as
-    ``quality_profile``. Tables are written concurrently (independent Spark
+    ``quality_profile``, and the errors of unreadable sources as
+    ``load_failures``. Tables are written concurrently (independent Spark
     jobs). Returns (stored row counts, quality profile, unreadable sources).
     """
-    tables, failures = read_raw_tables(spark, raw_dir)
+    tables, failures = read_sound_tables(spark, raw_dir)
+    _store_failures(spark, failures, staging_dir)
     profile = profile_tables(tables)
     stored = [WAREHOUSE_NAMES[s] for s in CLEANERS if s in tables]
 
@@ -81,7 +89,8 @@ def master_enrichment(spark: SparkSession, warehouse_dir: str, export_dir: str):
     write_table(master, warehouse_dir, "master_dataset")
     stored = read_table(spark, warehouse_dir, "master_dataset")
     export_text(stored, export_dir, "master_dataset")
-    return stored, reports.payment_outlier_summary(t.payments)
+    write_table(reports.payment_outlier_summary(t.payments), export_dir, "payment_outlier_summary")
+    return stored, read_table(spark, export_dir, "payment_outlier_summary")
 
 
 def business_analytics_report(spark: SparkSession, warehouse_dir: str, report_dir: str) -> DataFrame:
@@ -134,6 +143,22 @@ def ml_model_training(spark: SparkSession, warehouse_dir: str, model_dir: str) -
 STAGES = ("raw_load", "master_enrichment", "business_report", "model_training")
 
 
+def _load_all(spark: SparkSession, raw_dir: str, warehouse_dir: str, staging_dir: str) -> None:
+    """Load the warehouse; a missing source stops the refresh, so the stage isn't marked done."""
+    _, _, failures = raw_to_warehouse_load(spark, raw_dir, warehouse_dir, staging_dir)
+    missing = {source: failures[source] for source in CLEANERS if source in failures}
+    if missing:
+        raise RuntimeError(f"sources not loaded: {missing}")
+
+
+def _finished_runs(spark: SparkSession, state_dir: str) -> int:
+    """How many refreshes under this folder ran to their end."""
+    try:
+        return spark.read.text(f"{state_dir}/finished").count()
+    except AnalysisException:  # none yet
+        return 0
+
+
 def _done_stages(spark: SparkSession, state_dir: str) -> set[str]:
     try:
         rows = spark.read.json(f"{state_dir}/stages").collect()
@@ -150,16 +175,19 @@ def _mark_done(spark: SparkSession, state_dir: str, stage: str, seconds: float)
 
 
 def end_to_end_refresh(spark: SparkSession, raw_dir: str, work_dir: str) -> DataFrame:
-    """Run load, enrichment, report and training in order, skipping stages already completed
-    under ``work_dir``, so a rerun after a failure resumes at the failed stage.
+    """Run load, enrichment, report and training in order.
+
+    After a failure, the next call for the same ``work_dir`` resumes at the
+    failed stage. After a complete run, it starts anew and reads the raw data again.
 
     Returns one row per stage with whether it ran in this call and the stored output's row count.
     """
-    wh, state = f"{work_dir}/warehouse", f"{work_dir}/state"
+    wh, states = f"{work_dir}/warehouse", f"{work_dir}/state"
+    state = f"{states}/run-{_finished_runs(spark, states)}"
     done = _done_stages(spark, state)
     ran = []
     steps = {
-        "raw_load": lambda: raw_to_warehouse_load(spark, raw_dir, wh, f"{work_dir}/staging"),
+        "raw_load": lambda: _load_all(spark, raw_dir, wh, f"{work_dir}/staging"),
         "master_enrichment": lambda: master_enrichment(spark, wh, f"{work_dir}/export"),
         "business_report": lambda: business_analytics_report(spark, wh, f"{work_dir}/reports"),
         "model_training": lambda: ml_model_training(spark, wh, f"{work_dir}/models"),
@@ -171,6 +199,7 @@ def end_to_end_refresh(spark: SparkSession, raw_dir: str, work_dir: str) -> Data
         steps[stage]()
         _mark_done(spark, state, stage, time.time() - start)
         ran.append(stage)
+    spark.createDataFrame([(state,)], "value string").coalesce(1).write.mode("append").text(f"{states}/finished")
     outputs = {
         "raw_load": read_table(spark, wh, "dim_orders"),
         "master_enrichment": read_table(spark, wh, "master_dataset"),
@@ -201,7 +230,8 @@ def merge_batch(spark: SparkSession, warehouse_dir: str, batch_dir: str, out_dir
     Merging is idempotent and order-independent: every step is a union
     followed by a deterministic choice.
     """
-    batch, _ = read_raw_tables(spark, batch_dir, [s for s in CLEANERS])
+    batch, failures = read_sound_tables(spark, batch_dir, list(CLEANERS))
+    _store_failures(spark, failures, out_dir)
     t = WarehouseTables(spark, warehouse_dir)
     merged = {}
     prepared = {
@@ -232,3 +262,28 @@ def merge_batch(spark: SparkSession, warehouse_dir: str, batch_dir: str, out_dir
         write_table(df, out_dir, name)
     return inventory(spark, out_dir)
 
+
+# ---------------------------------------------------------------- SQL over the warehouse
+
+LANES_SQL = """
+SELECT s.seller_state, c.customer_state, COUNT(DISTINCT o.order_id) AS total_orders,
+       SUM(i.price) AS total_revenue, AVG(i.freight_value) AS avg_freight
+FROM fact_order_items i
+JOIN dim_orders o ON i.order_id = o.order_id
+JOIN dim_customers c ON o.customer_id = c.customer_id
+JOIN dim_sellers s ON i.seller_id = s.seller_id
+WHERE o.order_status = 'delivered'
+GROUP BY s.seller_state, c.customer_state
+"""
+"""Orders, revenue and freight between seller and shopper states."""
+
+
+def warehouse_sql(spark: SparkSession, warehouse_dir: str, text: str = LANES_SQL) -> DataFrame:
+    """Run a SELECT over the stored warehouse tables and the master table by name.
+
+    The names are views of a session of their own, so the caller's views stay as they are.
+    """
+    session = spark.newSession()
+    for name in (*WAREHOUSE_NAMES.values(), "master_dataset"):
+        read_table(session, warehouse_dir, name).createOrReplaceTempView(name)
+    return session.sql(text)

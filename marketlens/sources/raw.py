@@ -100,6 +100,16 @@ def read_raw_tables(spark: SparkSession, root: str, names=None) -> tuple[dict[st
     return tables, failures
 
 
+def read_sound_tables(spark: SparkSession, root: str, names=None) -> tuple[dict[str, DataFrame], dict[str, str]]:
+    """As ``read_raw_tables``, but every source is read to its end first, so damaged data counts as a failure too."""
+    tables, failures = read_raw_tables(spark, root, names)
+    if tables:
+        for row in ingest_check(spark, root, list(tables)).where("not loaded").collect():
+            failures[row["table_name"]] = row["error"]
+            del tables[row["table_name"]]
+    return tables, failures
+
+
 def _full_read_count(df: DataFrame) -> int:
     # Touch every column so that decoding and type errors surface here.
     touched = [F.count(F.col(c)).alias(f"c{i}") for i, c in enumerate(df.columns)]

@@ -11,7 +11,7 @@ uncommitted batch with the same id) neither loses nor doubles rows.
 
 from __future__ import annotations
 
-import os
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -44,7 +44,8 @@ def read_stream(spark: SparkSession, source: str, name: str, files_per_batch: in
     reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if source.endswith(".parquet") and not source.endswith("/") and "." in os.path.basename(source):
+    fs, path = _fs(spark, source)
+    if fs.exists(path) and fs.getFileStatus(path).isFile():
         folder, base = source.rsplit("/", 1)
         return reader.option("pathGlobFilter", base).parquet(folder)
     return reader.parquet(source)
@@ -62,17 +63,33 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and any(st.isDirectory() for st in fs.listStatus(p))
 
 
+def stored_buckets(spark: SparkSession, table_dir: str, wanted: int) -> int:
+    """The table's bucket count, fixed at its first load: with another one, keys would move and double.
+
+    The count is kept in the name of an empty file in the table's folder.
+    """
+    fs, p = _fs(spark, table_dir)
+    if fs.exists(p):
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if name.startswith("_buckets-"):
+                return int(name.removeprefix("_buckets-"))
+    fs.create(p.suffix(f"/_buckets-{wanted}")).close()
+    return wanted
+
+
 def _complete(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return fs.exists(p.suffix("/_SUCCESS"))
 
 
-def staging_path(table_dir: str, batch_id: int) -> str:
-    return f"{table_dir.rstrip('/')}_staging/batch={batch_id}"
+def staging_path(table_dir: str, batch_id: int, stream_id: str = "") -> str:
+    """Where a batch is staged; ``stream_id`` tells streams with the same batch numbers apart."""
+    return f"{table_dir.rstrip('/')}_staging{stream_id}/batch={batch_id}"
 
 
 def stage_batch(batch: DataFrame, batch_id: int, table_dir: str, key: str, clean,
-                buckets: int = DEFAULT_BUCKETS) -> bool:
+                buckets: int = DEFAULT_BUCKETS, stream_id: str = "") -> bool:
     """Write the merged content of every bucket the batch touches to its staging folder.
 
     Returns False when the batch touches nothing.
@@ -89,18 +106,18 @@ def stage_batch(batch: DataFrame, batch_id: int, table_dir: str, key: str, clean
         merged = first_by_order(stored.unionByName(cleaned), key)
     else:
         merged = cleaned
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging_path(table_dir, batch_id))
+    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging_path(table_dir, batch_id, stream_id))
     return True
 
 
-def publish_staged(spark: SparkSession, batch_id: int, table_dir: str) -> None:
+def publish_staged(spark: SparkSession, batch_id: int, table_dir: str, stream_id: str = "") -> None:
     """Replace the staged buckets in the table (dynamic partition overwrite)."""
-    (spark.read.parquet(staging_path(table_dir, batch_id)).write.mode("overwrite")
+    (spark.read.parquet(staging_path(table_dir, batch_id, stream_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table_dir))
 
 
 def merge_first_rows(batch: DataFrame, batch_id: int, table_dir: str, key: str, clean,
-                     buckets: int = DEFAULT_BUCKETS) -> None:
+                     buckets: int = DEFAULT_BUCKETS, stream_id: str = "") -> None:
     """Merge one batch of raw rows into the bucketed table at ``table_dir``.
 
     The new content of every touched bucket is first written, complete, to
@@ -110,13 +127,13 @@ def merge_first_rows(batch: DataFrame, batch_id: int, table_dir: str, key: str,
     moved again, so no stop leaves a bucket without its rows.
     """
     spark = batch.sparkSession
-    staged = staging_path(table_dir, batch_id)
+    staged = staging_path(table_dir, batch_id, stream_id)
     made_here = False
     if not _complete(spark, staged):
-        if not stage_batch(batch, batch_id, table_dir, key, clean, buckets):
+        if not stage_batch(batch, batch_id, table_dir, key, clean, buckets, stream_id):
             return
         made_here = True
-    publish_staged(spark, batch_id, table_dir)
+    publish_staged(spark, batch_id, table_dir, stream_id)
     if made_here:
         fs, p = _fs(spark, staged)
         fs.delete(p, True)
@@ -125,8 +142,10 @@ def merge_first_rows(batch: DataFrame, batch_id: int, table_dir: str, key: str,
 def maintain_table(spark: SparkSession, stream: DataFrame, table_dir: str, checkpoint_dir: str, key: str,
                    clean, buckets: int = DEFAULT_BUCKETS, wait: bool = True):
     """Run the upsert stream over everything available now; returns the finished query."""
+    buckets = stored_buckets(spark, table_dir, buckets)
+    stream_id = "-" + hashlib.sha256(checkpoint_dir.encode()).hexdigest()[:12]
     query = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: merge_first_rows(df, batch_id, table_dir, key, clean, buckets))
+        stream.writeStream.foreachBatch(lambda df, batch_id: merge_first_rows(df, batch_id, table_dir, key, clean, buckets, stream_id))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
