@@ -99,11 +99,11 @@ def character_ratios(samples: DataFrame) -> list[float] | None:
 
     ``samples`` has columns token and random. Every pair starts with a count of one half.
     """
-    pair = F.explode(F.sequence(F.lit(1), F.length("token") - 1)).alias("at")
-    pairs = samples.where(F.length("token") > 1).select("token", "random", pair)
-    code = [F.ascii(F.substr("token", F.col("at") + k, F.lit(1))).alias(f"c{k}") for k in (0, 1)]
+    codes = samples.where(F.length("token") > 1).select("random", F.transform(F.split("token", ""), F.ascii).alias("codes"))
+    count = F.size("codes") - 1
+    pairs = codes.select("random", F.explode(F.arrays_zip(F.slice("codes", 1, count).alias("c0"), F.slice("codes", 2, count).alias("c1"))).alias("pair"))
     counts = {True: {}, False: {}}
-    for row in pairs.select("random", *code).where(f"c0 < {CODES} and c1 < {CODES}").groupBy("random", "c0", "c1").count().collect():
+    for row in pairs.select("random", "pair.c0", "pair.c1").where(f"c0 < {CODES} and c1 < {CODES}").groupBy("random", "c0", "c1").count().collect():
         counts[row["random"]][row["c0"], row["c1"]] = row["count"]
     if not counts[True] or not counts[False]:
         return None
