@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import metrics
 from marketlens.operators.profile import profile_tables
-from marketlens.plans import churn, cleaning, delay, demand, features, pipelines, reports, segments, summary
+from marketlens.plans import churn, cleaning, delay, demand, features, pipelines, reports, segments, shipping, shopping, summary
 from marketlens.plans.modeling import materialize
 from marketlens.schemas import RAW_SCHEMAS
 from marketlens.session import run_folder
-from marketlens.sources.raw import ingest_check, read_raw_tables
+from marketlens.sources.raw import ingest_check, read_raw, read_raw_tables
 from marketlens.streaming import ingest as stream_ingest
 from marketlens.streaming import revenue as stream_revenue
 from marketlens.tables import CleanTables
@@ -164,6 +164,27 @@ def executive_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.executive_summary(t.payments, t.orders, t.shoppers, t.sellers, t.reviews)
 
 
+# ---- shopping and shipping
+
+def cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = CleanTables(spark, raw_dir)
+    return shopping.cohort_retention(t.orders, t.shoppers)
+
+
+def bought_together(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = CleanTables(spark, raw_dir)
+    return shopping.bought_together(t.orders, t.lines)
+
+
+def review_words(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return shopping.review_words(read_raw(spark, raw_dir, "order_reviews"))
+
+
+def shipping_distances(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = CleanTables(spark, raw_dir)
+    return shipping.shipping_distances(t.orders, t.shoppers, t.sellers, t.lines, read_raw(spark, raw_dir, "geo_points"))
+
+
 # ---- segments
 
 
