@@ -1,25 +1,17 @@
 """Exact and approximate quantiles, quantile bins and median fills.
 
 ``exact_percentiles`` counts distinct values first (partial aggregation
-collapses hot values) and checkpoints that table. When every column has at
-most ``SINGLE_TASK_VALUES`` distinct values, one window per column ranks
-them. Beyond that bound the distinct values are cut into buckets at
-approximate quantiles, the bucket counts are prefix-summed, and each value's
-rank comes from a window inside its bucket, so no task holds a whole
-column. Only the two order statistics around each requested position are
+collapses hot values) and ranks them by ``ranking.running_totals``, so no task
+holds a whole column. Only the two order statistics around each requested position are
 kept and interpolated linearly at position ``p * (n - 1)``, with the same
 formula numpy uses (``a + (b - a) t``, or ``b - (b - a)(1 - t)`` for ``t >= 0.5``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from marketlens.session import ensure_checkpoint_dir
-
-DEFAULT_BUCKETS = 128
-# Largest number of distinct values one task may rank for one column.
-SINGLE_TASK_VALUES = 2_000_000
+from marketlens.operators.ranking import running_totals
 
 
 def quantile_name(col: str, p: float) -> str:
@@ -31,57 +23,20 @@ def lerp(a: Column, b: Column, t: Column) -> Column:
     return F.when(t >= 0.5, b - (b - a) * (F.lit(1.0) - t)).otherwise(a + (b - a) * t)
 
 
-def _rank_in_one_task(counts: DataFrame) -> DataFrame:
-    upto = Window.partitionBy("k").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy("k")
-    return (
-        counts.withColumn("hi", F.sum("n").over(upto))
-        .withColumn("total", F.sum("n").over(whole))
-        .withColumn("lo", F.col("hi") - F.col("n"))
-    )
-
-
-def _rank_in_buckets(counts: DataFrame, buckets: int) -> DataFrame:
-    cut = [j / buckets for j in range(1, buckets)]
-    edges = counts.groupBy("k").agg(
-        F.percentile_approx("v", cut, 10 * buckets).alias("edges"), F.sum("n").alias("total")
-    )
-    bucketed = counts.join(F.broadcast(edges), "k").withColumn(
-        "bucket", F.size(F.filter("edges", lambda e: e < F.col("v")))
-    )
-    totals = bucketed.groupBy("k", "bucket").agg(F.sum("n").alias("bn"))
-    before = Window.partitionBy("k").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("k", "bucket", F.coalesce(F.sum("bn").over(before), F.lit(0)).alias("off"))
-    upto = Window.partitionBy("k", "bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        bucketed.join(offsets, ["k", "bucket"])
-        .withColumn("hi", F.col("off") + F.sum("n").over(upto))
-        .withColumn("lo", F.col("hi") - F.col("n"))
-    )
-
-
-def exact_percentiles(
-    df: DataFrame, cols: list[str], probs: list[float], buckets: int = DEFAULT_BUCKETS,
-    single_task_values: int = SINGLE_TASK_VALUES,
-) -> DataFrame:
+def exact_percentiles(df: DataFrame, cols: list[str], probs: list[float]) -> DataFrame:
     """One row: the exact, linearly interpolated ``probs`` quantiles of each column in ``cols``.
 
     Columns are named by :func:`quantile_name`; a column without values gives
-    nulls. Runs two small actions (the distinct-value checkpoint and its size
-    check); the returned DataFrame reads the checkpoint.
+    nulls. The distinct values are checkpointed; the returned DataFrame reads them.
     """
     cols, probs = list(cols), list(probs)
-    ensure_checkpoint_dir(df.sparkSession)
     pairs = F.explode(F.array(*[
         F.struct(F.lit(i).alias("k"), F.col(c).cast("double").alias("v")) for i, c in enumerate(cols)
     ]))
     longform = df.select(pairs.alias("x")).select("x.k", "x.v").where(F.col("v").isNotNull() & ~F.isnan("v"))
-    counts = longform.groupBy("k", "v").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
-    widest = counts.groupBy("k").count().agg(F.max("count")).first()[0] or 0
-    if widest <= single_task_values:
-        ranked = _rank_in_one_task(counts)
-    else:
-        ranked = _rank_in_buckets(counts, buckets)
+    counts = longform.groupBy("k", "v").agg(F.count(F.lit(1)).alias("n"))
+    ranked = running_totals(counts, [F.col("v").asc()], {"hi": F.col("n")}, ["k"]).withColumn("lo", F.col("hi") - F.col("n"))
+    ranked = ranked.join(F.broadcast(ranked.groupBy("k").agg(F.max("hi").alias("total"))), "k")
     # Rank positions (0-based) each quantile needs: floor and ceil of p * (n - 1).
     targets = {}
     for j, p in enumerate(probs):

@@ -1,81 +1,43 @@
 """Global ranks and running totals without a single-task window.
 
 An ordered window with no partition key puts every row in one task. These
-helpers split the order into *buckets*: columns whose values never decrease
-along the requested order (a leading sort key, a prefix of a string key,
-the high bits of a hash). Each bucket is totalled, the bucket totals are
-prefix-summed (few rows), and a window inside each bucket adds its own
-running total. Buckets must stay small; a good bucket key spreads rows evenly.
-
-When the caller knows the row count and it is at most ``SINGLE_TASK_ROWS``,
-a plain window is used instead: one task may then hold every row.
+helpers deal the rows to ranges of the order instead, as a global sort does.
+Each range is totalled, the totals are prefix-summed (few rows), and a
+window inside each range adds its own running total. Spark samples the order
+to cut ranges of like size, so common prefixes or crowded values do no harm.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-SINGLE_TASK_ROWS = 2_000_000
+from marketlens.session import ensure_checkpoint_dir
 
 
-def running_totals(
-    df: DataFrame,
-    order_by: list[Column],
-    buckets: list[Column],
-    values: dict[str, Column],
-    partition_by: list[str] = (),
-    descending: bool = False,
-    row_count: int | None = None,
-) -> DataFrame:
+def running_totals(df: DataFrame, order_by: list[Column], values: dict[str, Column],
+                   partition_by: list[str] = ()) -> DataFrame:
     """Add inclusive running sums of ``values`` in ``order_by`` order, per ``partition_by`` group.
 
-    ``buckets`` must not decrease along ``order_by`` (not increase when
-    ``descending``); ``order_by`` must order rows totally if ties matter.
-    ``row_count``, when given and small, selects the single-window plan.
+    ``order_by`` must order rows totally if ties matter. The ranged rows are
+    checkpointed, so that totals and sums read the same ranges.
     """
     parts = list(partition_by)
-    if row_count is not None and row_count <= SINGLE_TASK_ROWS:
-        w = Window.partitionBy(*parts).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.withColumns({k: F.sum(v).over(w) for k, v in values.items()})
-    bnames = [f"_b{i}" for i in range(len(buckets))]
-    base = df.withColumns({n: b for n, b in zip(bnames, buckets)})
-    base = base.withColumns({f"_v_{k}": v for k, v in values.items()})
-    bucket_order = [F.col(n).desc() if descending else F.col(n).asc() for n in bnames]
-    totals = base.groupBy(*parts, *bnames).agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in values])
-    before = Window.partitionBy(*parts).orderBy(*bucket_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *parts, *bnames,
-        *[F.coalesce(F.sum(f"_t_{k}").over(before), F.lit(0)).alias(f"_o_{k}") for k in values],
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = (
+        df.withColumns({f"_v_{k}": v for k, v in values.items()}).repartitionByRange(*parts, *order_by)
+        .withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
     )
-    within = Window.partitionBy(*parts, *bnames).orderBy(*order_by).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    totals = ranged.groupBy(*parts, "_range").agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in values])
+    before = Window.partitionBy(*parts).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *parts, "_range", *[F.coalesce(F.sum(f"_t_{k}").over(before), F.lit(0)).alias(f"_o_{k}") for k in values],
     )
-    out = base.join(offsets, [*parts, *bnames], "inner")
+    within = Window.partitionBy(*parts, "_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = ranged.join(offsets, [*parts, "_range"])
     out = out.withColumns({k: F.col(f"_o_{k}") + F.sum(f"_v_{k}").over(within) for k in values})
-    drop = [*bnames, *[f"_v_{k}" for k in values], *[f"_o_{k}" for k in values]]
-    return out.drop(*drop)
+    return out.select(*df.columns, *values)
 
 
-def row_numbers(
-    df: DataFrame,
-    name: str,
-    order_by: list[Column],
-    buckets: list[Column],
-    partition_by: list[str] = (),
-    descending: bool = False,
-    row_count: int | None = None,
-) -> DataFrame:
+def row_numbers(df: DataFrame, name: str, order_by: list[Column], partition_by: list[str] = ()) -> DataFrame:
     """1-based row number in ``order_by`` order within each ``partition_by`` group."""
-    return running_totals(
-        df, order_by, buckets, {name: F.lit(1).cast("long")}, partition_by, descending, row_count
-    )
-
-
-def string_prefix_bucket(c: Column, length: int = 3) -> Column:
-    """An order-preserving bucket for a string key: its first characters."""
-    return F.coalesce(F.substring(c, 1, length), F.lit(""))
-
-
-def hash_bucket(h: Column, bits: int = 12) -> Column:
-    """An order-preserving bucket for a 64-bit hash: its top bits."""
-    return F.shiftright(h, 64 - bits)
+    return running_totals(df, order_by, {name: F.lit(1).cast("long")}, partition_by)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from marketlens.operators.ranking import hash_bucket, row_numbers, string_prefix_bucket
+from marketlens.operators.ranking import row_numbers
 
 
 def class_sizes(df: DataFrame, label: str) -> dict:
@@ -46,9 +46,7 @@ def stratified_split(df: DataFrame, label: str, key: str, seed: int = 42,
     ranked = row_numbers(
         df.withColumn("_h", h), "_r",
         order_by=[F.col("_h").asc(), F.col(key).asc()],
-        buckets=[hash_bucket(F.col("_h"))],
         partition_by=[label],
-        row_count=sum(sizes.values()),
     )
     split = F.when(F.col("_r") <= _quota_lookup(F.col(label), quotas), F.lit("test")).otherwise(F.lit("train"))
     return ranked.withColumn("split", split).drop("_h", "_r")
@@ -68,10 +66,7 @@ def stratified_folds(df: DataFrame, label: str, key: str, k: int = 5) -> DataFra
     """Add ``fold`` (0..k-1): within each class, rows in ``key`` order cut into k contiguous runs."""
     sizes = class_sizes(df, label)
     runs = fold_sizes(sizes, k)
-    ranked = row_numbers(
-        df, "_r", order_by=[F.col(key).asc()], buckets=[string_prefix_bucket(F.col(key))],
-        partition_by=[label], row_count=sum(sizes.values()),
-    )
+    ranked = row_numbers(df, "_r", order_by=[F.col(key).asc()], partition_by=[label])
     fold = F.lit(k - 1)
     for c, lengths in runs.items():
         bounds, acc = [], 0

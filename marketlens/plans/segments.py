@@ -18,7 +18,7 @@ from marketlens.operators.quantiles import (
     exact_percentiles,
     quantile_name,
 )
-from marketlens.operators.ranking import row_numbers, string_prefix_bucket
+from marketlens.operators.ranking import row_numbers
 from marketlens.plans.reports import delivered, payments_per_order
 from marketlens.session import ensure_checkpoint_dir
 
@@ -50,13 +50,8 @@ def rfm_base(clean_orders: DataFrame, clean_payments: DataFrame) -> DataFrame:
     )
 
 
-def _frequency_score(scored: DataFrame, n_rows: int) -> DataFrame:
-    ranked = row_numbers(
-        scored, "_rank",
-        order_by=[F.col("frequency").asc(), F.col("customer_id").asc()],
-        buckets=[F.col("frequency"), string_prefix_bucket(F.col("customer_id"))],
-        row_count=n_rows,
-    )
+def _frequency_score(scored: DataFrame) -> DataFrame:
+    ranked = row_numbers(scored, "_rank", order_by=[F.col("frequency").asc(), F.col("customer_id").asc()])
     n = F.col("_n")
     score = F.when(n <= 1, F.lit(1)).otherwise(
         F.greatest(F.lit(1), F.ceil(F.lit(5.0) * (F.col("_rank") - 1) / (n - 1)))
@@ -84,7 +79,7 @@ def rfm_scores(base: DataFrame, approx: bool = False, accuracy: int = 10_000) ->
         "R_score": (6 - bin_by_edges(F.col("recency"), r_edges)).cast("int"),
         "M_score": bin_by_edges(F.col("monetary"), m_edges),
     })
-    scored = _frequency_score(scored, n_rows)
+    scored = _frequency_score(scored)
     return scored.select(
         *base.columns, "R_score", "F_score", "M_score",
         (F.col("R_score") + F.col("F_score") + F.col("M_score")).cast("int").alias("RFM_Score"),

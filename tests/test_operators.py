@@ -3,40 +3,51 @@
 import random
 
 import numpy as np
-from pyspark.sql import functions as F
+import pytest
+from pyspark.sql import Window, functions as F
 
 from marketlens.operators import metrics
 from marketlens.operators.quantiles import exact_percentiles, quantile_name
-from marketlens.operators.ranking import row_numbers, running_totals, string_prefix_bucket
+from marketlens.operators.ranking import row_numbers, running_totals
 from marketlens.operators.splits import stratified_folds, stratified_split
 
 
-def test_bucketed_quantiles_match_numpy(spark):
+@pytest.fixture(params=["true", "false"], ids=["one range", "many ranges"])
+def ranges(spark, request):
+    """Small tables in a single range, and cut into as many as there are shuffle partitions."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, request.param)
+    yield
+    spark.conf.set(name, before)
+
+
+def test_quantiles_match_numpy(spark, ranges):
     rng = random.Random(7)
     vals = [round(rng.lognormvariate(4, 1), 2) for _ in range(3000)] + [50.0] * 1000  # a hot value
     df = spark.createDataFrame([(v,) for v in vals], "v double")
     probs = [0.01, 0.2, 0.25, 0.5, 0.75, 0.99]
-    for limit in (10, 10_000_000):  # bucketed path, then one-task path
-        row = exact_percentiles(df, ["v"], probs, buckets=16, single_task_values=limit).first()
-        for p in probs:
-            assert abs(row[quantile_name("v", p)] - float(np.quantile(vals, p))) < 1e-9
+    row = exact_percentiles(df, ["v"], probs).first()
+    for p in probs:
+        assert abs(row[quantile_name("v", p)] - float(np.quantile(vals, p))) < 1e-9
 
 
-def test_bucketed_row_numbers_match_a_plain_window(spark):
+@pytest.mark.parametrize("prefix", ["", "customer-"])
+def test_row_numbers_match_a_plain_window(spark, ranges, prefix):
     rng = random.Random(3)
-    rows = [(f"{rng.getrandbits(32):08x}", rng.randint(1, 4)) for _ in range(2000)]
+    rows = [(f"{prefix}{rng.getrandbits(32):08x}", rng.randint(1, 4)) for _ in range(2000)]
     df = spark.createDataFrame(rows, "id string, f int").dropDuplicates(["id"])
     order = [F.col("f").asc(), F.col("id").asc()]
-    a = row_numbers(df, "r", order, [F.col("f"), string_prefix_bucket(F.col("id"), 2)])
-    b = row_numbers(df, "r", order, [F.col("f")], row_count=0)
+    a = row_numbers(df, "r", order)
+    b = df.withColumn("r", F.row_number().over(Window.orderBy(*order)))
     assert sorted(a.collect()) == sorted(b.collect())
     n = df.count()
     assert sorted(r.r for r in a.collect()) == list(range(1, n + 1))
 
 
-def test_descending_running_totals(spark):
+def test_descending_running_totals(spark, ranges):
     df = spark.createDataFrame([(0.1, 1), (0.5, 2), (0.5, 3), (0.9, 4)], "s double, v long").groupBy("s").agg(F.sum("v").alias("v"))
-    got = running_totals(df, [F.col("s").desc()], [F.floor(F.col("s") * 4)], {"c": F.col("v")}, descending=True)
+    got = running_totals(df, [F.col("s").desc()], {"c": F.col("v")})
     assert sorted((r.s, r.c) for r in got.collect()) == [(0.1, 10), (0.5, 9), (0.9, 4)]
 
 
@@ -49,6 +60,14 @@ def test_auc_ties_count_half(spark):
     assert abs(area - 0.875) < 1e-12
 
 
+def test_auc_of_scores_packed_near_the_ends(spark, ranges):
+    rng = random.Random(1)
+    rows = [(y, abs((y if rng.random() < 0.8 else 1 - y) - rng.random() * 1e-5)) for y in (0, 1) for _ in range(300)]
+    low, high = ([s for y, s in rows if y == k] for k in (0, 1))
+    wins = sum((b > a) + 0.5 * (a == b) for a in low for b in high) / (len(low) * len(high))
+    assert abs(metrics.roc_auc(spark.createDataFrame(rows, "y int, score double"), "y").first().auc - wins) < 1e-12
+
+
 def test_stratified_split_sizes_and_stability(spark):
     rows = [(f"k{i:05d}", 1 if i % 3 == 0 else 0) for i in range(1001)]
     df = spark.createDataFrame(rows, "key string, y int")
