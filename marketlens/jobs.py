@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import metrics
+from marketlens.operators.dedup import first_by_order
 from marketlens.operators.profile import profile_tables
 from marketlens.plans import churn, cleaning, delay, demand, features, pipelines, reports, segments, shipping, shopping, summary
 from marketlens.plans.modeling import materialize
@@ -102,7 +103,8 @@ def top_states(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def top_categories(spark: SparkSession, raw_dir: str) -> DataFrame:
     t = CleanTables(spark, raw_dir)
-    return reports.top_categories(t.orders, t.lines, t.products)
+    # The report needs categories alone, not the medians that fill a product's measures.
+    return reports.top_categories(t.orders, t.lines, first_by_order(t.raw("products"), "product_id"))
 
 
 def status_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
