@@ -167,6 +167,11 @@ def _neighbours(table: pa.Table, keys: list[str]) -> Iterator[tuple[np.ndarray,
         yield left, left + distance
 
 
+def _bits(table: pa.Table, end: str = "") -> np.ndarray:
+    """The sketch of each row, unsigned, as numpy counts the bits of a negative number's absolute value."""
+    return np.stack([table.column(f"{end}{s}").to_numpy() for s in _SKETCH], axis=1).view(np.uint64)
+
+
 def _group_links(groups: DataFrame, percent: int) -> DataFrame:
     """Links between groups whose members may link, as stars."""
     postings = groups.select("group_key", F.posexplode("prefix").alias("place", "shingle"))
@@ -179,7 +184,7 @@ def _group_links(groups: DataFrame, percent: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_runs(batches, ["shingle", "lo", "hi"]):
             size, place, group = (table.column(c).to_numpy() for c in ("n_shingles", "place", "group_key"))
-            bits, mixed = (np.stack([table.column(f"{end}_{s}").to_numpy() for s in _SKETCH], axis=1) for end in ("all", "mixed"))
+            bits, mixed = (_bits(table, f"{end}_") for end in ("all", "mixed"))
             found = []
             for a, b in _neighbours(table, ["shingle", "lo", "hi"]):
                 need = _need(size[a], size[b], percent)
@@ -274,7 +279,7 @@ def _set_links(rows: DataFrame, percent: int) -> DataFrame:
     def _linked(run: pa.Table, key: np.ndarray, lo: int, hi: int) -> pa.RecordBatch:
         packed = [np.frombuffer(x.as_py(), np.uint64) for x in run.column("shingles")]
         size, docs, block = np.array([len(x) for x in packed]), run.column("n_docs").to_numpy(), run.column("block").to_numpy()
-        sketch = np.stack([run.column(s).to_numpy() for s in _SKETCH], axis=1)
+        sketch = _bits(run)
         ids = np.unique(np.concatenate(packed), return_inverse=True)[1]
         bounds = np.concatenate([[0], np.cumsum(size)])
         mark = np.zeros(ids.max() + 1, np.int32)

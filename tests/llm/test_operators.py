@@ -54,6 +54,22 @@ def test_similar_documents_match_brute_force(documents, corpus, n, percent):
     assert {tuple(r) for r in got} == {(i, len(sets[i]), parent[i], count[i]) for i in sets}
 
 
+def test_edited_copies_of_long_texts_are_found(documents):
+    """Long invented texts: edited copies, and unlike texts that share a passage."""
+    rng, texts = random.Random(3), []
+    passage = sentence(rng, 120, 3000)
+    for size in (150, 700, 700, 1500, 3000) * 3:
+        words = sentence(rng, size, 3000)
+        texts += [words, sentence(rng, size, 3000) + passage]
+        for share in (0.02, 0.05, 0.1):
+            at, gone = rng.randrange(size), int(size * share)
+            texts.append(words[:at] + sentence(rng, rng.choice([0, gone]), 3000) + words[at + gone :])
+    sets = {i: {tuple(w[k : k + 5]) for k in range(len(w) - 4)} for i, w in enumerate(texts)}
+    links = {(a, b) for a in sets for b in sets if a != b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    got = ngram_join.similar_documents(documents([(i, " ".join(w)) for i, w in enumerate(texts)])).collect()
+    assert {r["doc_id"]: r["n_links"] for r in got} == {i: sum((i, j) in links for j in sets) for i in sets}
+
+
 def test_components_of_a_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a bigint, b bigint")
     assert {tuple(r) for r in graph.components(chain).collect()} == {(i, 0) for i in range(41)} | {(100, 100), (101, 100)}
