@@ -12,8 +12,10 @@ threshold. The join is exact:
    differing bits than the threshold allows prove that the sets don't link.
 3. The members of the groups that are left are split into clusters. Two linked
    sets differ in a limited number of shingles. Dealt to more bins than that,
-   they have an equal bin; sets without one don't link.
-4. The sets of a cluster are compared in full.
+   an equal bin; sets without one don't link.
+4. Within a cluster, parity sketches as long as the sets themselves (one bit a
+   shingle) rule out pairs of long sets, for which 512 bits are too few.
+5. The sets of the clusters that are left are compared in full.
 
 Only stars (a node and the smallest node it reaches) leave a task, never all
 pairs of a group. Long lists and large clusters are cut into blocks, and pairs
@@ -40,6 +42,8 @@ from marketlens.llm.tables import KeyBits, run_starts, store, whole_runs
 BLOCK_ROWS = 4096
 BLOCK_SHINGLES = 1 << 20
 """Sizes of the blocks in which long lists and large clusters are compared."""
+BLOCK_BITS = 1 << 22
+"""As ``BLOCK_SHINGLES``, where a set is sent as one bit a shingle."""
 SKETCH_WORDS = 8
 COMMON_SHARE = 0.001
 """Shingles in about this share of the documents or more come last in the order."""
@@ -107,7 +111,7 @@ def _common_shingles(docs: DataFrame, n: int) -> np.ndarray:
 
 
 def _profile(docs: DataFrame, n: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Per document: size and key of its set, the set's prefix and its sketch."""
+    """Per document: size and key of its set, the set's prefix and its two sketches."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,20 +130,26 @@ def _profile(docs: DataFrame, n: int, percent: int, common: np.ndarray) -> DataF
                 (sets.owner, (bits >> np.uint64(6)) % np.uint64(SKETCH_WORDS)),
                 np.uint64(1) << (bits & np.uint64(63)),
             )
+            words = 1 << np.ceil(np.log2(np.maximum(sets.sizes / 64, 1))).astype(np.int64)
+            ends = np.cumsum(words)
+            place = (ends - words)[sets.owner] + ((bits >> np.uint64(6)).astype(np.int64) & (words - 1)[sets.owner])
+            parity = np.zeros(int(ends[-1]), np.uint64)
+            np.bitwise_xor.at(parity, place, np.uint64(1) << (bits & np.uint64(63)))
             offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"), pa.array(sets.sizes), pa.array(sets.keys().view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(prefix.view(np.int64))),
+                    pa.array([parity[e - w : e].tobytes() for e, w in zip(ends, words, strict=True)], pa.binary()),
                     *(pa.array(sketch[:, k].view(np.int64)) for k in range(SKETCH_WORDS)),
                 ],
-                names=["doc_id", "n_shingles", "set_key", "prefix", *_SKETCH],
+                names=["doc_id", "n_shingles", "set_key", "prefix", "parity", *_SKETCH],
             )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     columns = ", ".join(f"{s} bigint" for s in _SKETCH)
     return docs.select("doc_id", "text").mapInArrow(
-        profile, f"doc_id {id_type}, n_shingles bigint, set_key bigint, prefix array<bigint>, {columns}"
+        profile, f"doc_id {id_type}, n_shingles bigint, set_key bigint, prefix array<bigint>, parity binary, {columns}"
     )
 
 
@@ -207,11 +217,15 @@ def _bin_links(docs: DataFrame, members: DataFrame, n: int, percent: int) -> Dat
 
     The number of bins follows from the size. Sizes are classed so that linked
     sets are in the same class or in neighbouring ones, and every set is binned
-    for its own class and the next. A set with so many empty bins that only
-    those might be equal gets one more mark that stands for them.
+    for its own class and the next. A bin with few shingles is easily equal by
+    chance, so a set marks its full bins alone if it has more of them than a
+    linked set can differ in. Otherwise it marks all its bins, and one more mark
+    stands for the empty ones where only those might be equal.
     """
     candidates = docs.sparkSession.sparkContext.broadcast(KeyBits.of(members, "set_key"))
-    ratio = 100 / percent
+    ratio = max(100 / percent, 1.01)
+    load = 0.45 / (ratio - 1)
+    enough = max(1, round(load))
 
     def bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tokens.text_blocks(batches):
@@ -223,18 +237,22 @@ def _bin_links(docs: DataFrame, members: DataFrame, n: int, percent: int) -> Dat
             shingles = sets.hashes[tokens.ranges(sets.bounds[first], size)]
             owner = np.repeat(np.arange(len(keys)), size)
             level = np.floor(np.log(np.maximum(size, 1)) / np.log(ratio) + 1e-9).astype(np.int64)
+            most = np.floor(size * (ratio - 1) + 1e-9)
             for own in (level, level + 1):
-                count = (1.2 * (ratio - 1) * ratio ** (own + 1)).astype(np.int64) + 3
+                count = (ratio ** (own - 1) / load).astype(np.int64) + 1
                 offset = np.cumsum(count) - count
                 place = offset[owner] + (tokens.mix(shingles) % count[owner].astype(np.uint64)).astype(np.int64)
                 sums = np.zeros(int(count.sum()), np.uint64)
                 np.add.at(sums, place, tokens.mix(shingles + np.uint64(7)))
-                used = np.unique(place)
+                held = np.bincount(place, minlength=len(sums))
+                used = np.flatnonzero(held)
                 of = np.searchsorted(offset, used, side="right") - 1
+                weak = np.bincount(of, minlength=len(keys)) <= most
+                full = held[used] >= enough
+                marked = full | (np.bincount(of[full], minlength=len(keys)) <= most)[of]
+                used, of = used[marked], of[marked]
                 label = tokens.mix(own.astype(np.uint64) + np.uint64(1))
                 marks = tokens.mix(sums[used] + label[of] * (used - offset[of] + 2).astype(np.uint64))
-                full = np.bincount(of, minlength=len(keys))
-                weak = full <= np.floor(size * (ratio - 1) + 1e-9)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate([marks, label[weak]]).view(np.int64)), pa.array(np.concatenate([keys[of], keys[weak]]).view(np.int64))],
                     names=["mark", "a"],
@@ -244,6 +262,50 @@ def _bin_links(docs: DataFrame, members: DataFrame, n: int, percent: int) -> Dat
     return docs.select("text").mapInArrow(bins, "mark bigint, a bigint").withColumn("b", low).where("a != b").select("a", "b").distinct()
 
 
+def _clustered(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """The linked sets, each with its cluster and the number of shingles in that cluster (``listed``)."""
+    clusters = components(links).withColumnsRenamed({"node": "set_key", "component": "cluster"})
+    members = store(sets.join(clusters, "set_key"), "members")
+    return members.join(members.groupBy("cluster").agg(F.sum("n_shingles").alias("listed")), "cluster")
+
+
+def _parity_links(rows: DataFrame, percent: int) -> DataFrame:
+    """Links between sets of one cluster whose parity sketches are close enough, as stars."""
+    keys = ["cluster", "lo", "hi"]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_runs(batches, keys):
+            starts = run_starts(table, keys)
+            for first, end in zip(starts, np.append(starts[1:], table.num_rows), strict=True):
+                run = table.slice(first, end - first).sort_by("n_shingles")
+                key = run.column("set_key").to_numpy()
+                a, b = _close(run, percent)
+                a, b = local_stars(key[a], key[b])
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    def _close(run: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
+        size, block = run.column("n_shingles").to_numpy(), run.column("block").to_numpy()
+        apart = run.column("lo")[0].as_py() != run.column("hi")[0].as_py()
+        parity = [np.frombuffer(x.as_py(), np.uint64) for x in run.column("parity")]
+        words = np.array([len(x) for x in parity])
+        last = np.searchsorted(size, size * 100 // percent, side="right")
+        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for width in np.unique(words):
+            first, end = np.searchsorted(words, width), np.searchsorted(words, width, side="right")
+            folded = np.stack([np.bitwise_xor.reduce(x.reshape(-1, width), axis=0) for x in parity[first : last[end - 1]]])
+            for i in range(first, end):
+                differ = np.bitwise_count(folded[i + 1 - first : last[i] - first] ^ folded[i - first]).sum(axis=1, dtype=np.int64)
+                j = np.arange(i + 1, last[i])
+                ok = differ <= size[i] + size[j] - 2 * _need(size[i], size[j], percent)
+                if apart:
+                    ok &= block[j] != block[i]
+                left.append(np.full(int(ok.sum()), i))
+                right.append(j[ok])
+        return np.concatenate(left), np.concatenate(right)
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a bigint, b bigint")
+
+
 def _full_sets(docs: DataFrame, members: DataFrame, n: int) -> DataFrame:
     """The candidates' whole shingle sets, computed again from the texts."""
     candidates = docs.sparkSession.sparkContext.broadcast(KeyBits.of(members, "set_key"))
@@ -319,27 +381,27 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     links, its own included) and n_links (documents it links with).
     """
     docs = docs.select("doc_id", "text")
-    profile = store(_profile(docs, n, percent, _common_shingles(docs, n)), "shingles")
-    group_key = F.xxhash64("prefix", "n_shingles").alias("group_key")
-    sets = (
-        profile.where("n_shingles > 0").groupBy("set_key")
-        .agg(F.count(F.lit(1)).alias("n_docs"), *(F.first(c).alias(c) for c in ("n_shingles", "prefix", *_SKETCH)))
-        .select("*", group_key)
+    profile = _profile(docs, n, percent, _common_shingles(docs, n))
+    profile = store(profile.withColumn("group_key", F.xxhash64("prefix", "n_shingles")), "shingles")
+    filled = profile.where("n_shingles > 0")
+    sets = filled.groupBy("set_key").agg(
+        F.count(F.lit(1)).alias("n_docs"), *(F.first(c).alias(c) for c in ("group_key", "n_shingles", "parity", *_SKETCH))
     )
     sets = store(sets, "sets")
-    groups = sets.groupBy("group_key").agg(
-        F.count(F.lit(1)).alias("n_sets"), F.first("n_shingles").alias("n_shingles"), F.first("prefix").alias("prefix"),
+    groups = filled.groupBy("group_key").agg(
+        (F.min("set_key") != F.max("set_key")).alias("mixed"), F.first("n_shingles").alias("n_shingles"), F.first("prefix").alias("prefix"),
         *(f(s).alias(f"{end}_{s}") for s in _SKETCH for end, f in (("all", F.bit_and), ("any", F.bit_or))),
     )
     groups = store(groups, "groups")
     links = store(_group_links(groups, percent), "group-links")
-    alike = groups.where("n_sets > 1").select("group_key")
+    alike = groups.where("mixed").select("group_key")
     listed = links.select(F.col("a").alias("group_key")).union(links.select("b")).union(alike).distinct()
     candidates = store(sets.join(listed, "group_key", "left_semi").select("set_key"), "candidates")
-    clusters = components(_bin_links(docs, candidates, n, percent)).withColumnsRenamed({"node": "set_key", "component": "cluster"})
-    members = store(sets.select("set_key", "n_docs", "n_shingles", *_SKETCH).join(clusters, "set_key"), "members")
-    sized = members.join(members.groupBy("cluster").agg(F.sum("n_shingles").alias("listed")), "cluster").drop("n_shingles")
-    full = _cut_in_blocks(sized.join(_full_sets(docs, members, n), "set_key"), F.ceil(F.col("listed") / BLOCK_SHINGLES), "set_key")
+    near = _clustered(sets.select("set_key", "n_shingles", "parity"), _bin_links(docs, candidates, n, percent))
+    close = _parity_links(_cut_in_blocks(near, F.ceil(F.col("listed") / BLOCK_BITS), "set_key"), percent)
+    members = _clustered(sets.select("set_key", "n_docs", "n_shingles", *_SKETCH), close)
+    full = members.drop("n_shingles").join(_full_sets(docs, members, n), "set_key")
+    full = _cut_in_blocks(full, F.ceil(F.col("listed") / BLOCK_SHINGLES), "set_key")
     found = store(_set_links(full, percent), "set-links")
     joined = components(found.select("a", "b")).withColumnRenamed("node", "set_key")
     links = found.groupBy(F.col("a").alias("set_key")).agg(F.sum("n_links").alias("linked"))
