@@ -1,20 +1,23 @@
 """Find benchmark passages in training documents, edited or paraphrased ones too.
 
-Word n-grams of the benchmark items are the seeds. Passages around seeds that
-occur in a document are joined to the items that have them. Seeds that are far
-more frequent in the corpus than the others of their item are everyday phrases
-and start no comparison. Each candidate pair is then aligned word by word
-(Smith-Waterman), which tolerates changed, missing and added words.
-
-Words are runs of letters and digits; case is ignored. Items with fewer
-words than a seed, and null or empty texts, match nothing. Repeated rows are
-reported each. Columns other than ``doc_id``, ``item_id`` and ``text`` are
-ignored.
+Documents and items are aligned word by word (Smith-Waterman), which tolerates
+changed, missing and added words. Only places that can reach the wanted score
+are aligned, and no such place is left out: an alignment's unchanged words lie
+in at most one run more than it has edits, so it keeps at least as many word
+pairs of the item as its score less one. Each item is looked for by its rarest
+pairs, as many as it takes for two of them to be among those kept.
+
+Words are runs of letters and digits; case is ignored. A passage must score a
+few words at least, so shorter items, and null or empty texts, match nothing.
+Repeated rows are reported each. Columns other than ``doc_id``, ``item_id`` and
+``text`` are ignored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm import tokens
-from marketlens.llm.tables import KeyBits, store
 
 LETTERS_AND_DIGITS = tokens.byte_class(bytes([*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]))
-EVERYDAY = 8
-"""A seed this many times as frequent as the middle one of its item is an everyday phrase."""
+BLOCK_CHARS = 8 << 20
+"""Characters of benchmark text that are sent to the executors at once; a larger benchmark takes several passes."""
+PAIRS_AT_ONCE = 4 << 20
+"""Places of rare word pairs that are compared at once; a single document may have more."""
 
 
 def _words(column: pa.Array) -> tokens.Words:
@@ -50,96 +54,157 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def _seeds(benchmark: DataFrame, n: int) -> DataFrame:
-    """Items with their word hashes and the distinct seeds in them."""
-
-    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = _words(batch.column("text"))
-            texts = [words.hashes[a:b] for a, b in zip(words.bounds, words.bounds[1:], strict=False)]
-            seeds = [np.unique(tokens.hash_ngrams(t, np.arange(max(0, len(t) - n + 1)), n)).view(np.int64) for t in texts]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("item_id"), pa.array([t.tobytes() for t in texts], pa.binary()), pa.array([len(t) for t in texts]), pa.array(seeds, pa.list_(pa.int64()))],
-                names=["item_id", "item", "n_words", "seeds"],
-            )
-
-    id_type = benchmark.schema["item_id"].dataType.simpleString()
-    return benchmark.select("item_id", F.lower("text").alias("text")).mapInArrow(of, f"item_id {id_type}, item binary, n_words bigint, seeds array<bigint>")
-
-
-def _passages(docs: DataFrame, bits: KeyBits, n: int, margin: int) -> DataFrame:
-    """Stretches of documents around seeds: word hashes, place and the seeds themselves."""
-    screen = docs.sparkSession.sparkContext.broadcast(bits)
-
-    def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tokens.text_blocks(batches):
-            words = _words(batch.column("text"))
-            starts, counts = tokens.ngram_starts(words.bounds, n)
-            grams = tokens.hash_ngrams(words.hashes, starts, n)
-            hit = np.flatnonzero(screen.value.may_hold(grams))
-            if not len(hit):
-                continue
-            owner = np.repeat(np.arange(len(counts)), counts)[hit]
-            at = starts[hit]
-            cut = np.flatnonzero((owner[1:] != owner[:-1]) | (np.diff(at) > margin)) + 1
-            first, last = np.append(0, cut), np.append(cut, len(hit)) - 1
-            doc = owner[first]
-            low = np.maximum(at[first] - margin, words.bounds[doc])
-            high = np.minimum(at[last] + n + margin, words.bounds[doc + 1])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id").take(pa.array(doc)), pa.array(low - words.bounds[doc]),
-                    pa.array([words.hashes[a:b].tobytes() for a, b in zip(low, high, strict=True)], pa.binary()),
-                    pa.array([np.unique(grams[hit[a : b + 1]]).view(np.int64) for a, b in zip(first, last, strict=True)], pa.list_(pa.int64())),
-                ],
-                names=["doc_id", "offset", "passage", "found"],
-            )
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.lower("text").alias("text")).mapInArrow(around, f"doc_id {id_type}, offset bigint, passage binary, found array<bigint>")
+class Items(NamedTuple):
+    """Benchmark items and the pairs of neighbouring words in them."""
+
+    ids: pa.Array
+    words: tokens.Words
+    needed: np.ndarray
+    """Lowest score of each item that counts."""
+    reach: np.ndarray
+    """Most words that a passage with that score spans."""
+    pairs: np.ndarray
+    """Hashes of all distinct pairs, sorted."""
+    item_of: np.ndarray
+    pair_of: np.ndarray
+    """Item and pair number of every place in the items where a pair starts."""
+    members: np.ndarray
+    """Sorted keys (item, pair) of the pairs in each item."""
+
+    @classmethod
+    def of(cls, table: pa.Table, n: int, least: float) -> Items:
+        table = table.combine_chunks()
+        ids, texts = (pa.concat_arrays(table.column(c).chunks) if table.num_rows else pa.array([], table.schema.field(c).type) for c in ("item_id", "text"))
+        words = _words(texts)
+        lengths = np.diff(words.bounds)
+        needed = np.maximum(np.ceil(least * lengths - 1e-9).astype(np.int64), n)
+        starts, counts = tokens.ngram_starts(words.bounds, 2)
+        counts = np.where(lengths >= needed, counts, 0)
+        starts = tokens.ranges(words.bounds[:-1], counts)
+        pairs, pair_of = np.unique(tokens.hash_ngrams(words.hashes, starts, 2), return_inverse=True)
+        item_of = np.repeat(np.arange(len(counts)), counts)
+        return cls(ids, words, needed, 2 * lengths - needed, pairs, item_of, pair_of, np.unique(item_of * len(pairs) + pair_of))
+
+    def rarest(self, frequency: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Items by pair, and each pair's bounds in them, for the rarest pairs of each item.
+
+        A passage that counts has two of them, whatever the frequencies are.
+        """
+        order = np.lexsort((frequency[self.pair_of], self.item_of))
+        counts = np.bincount(self.item_of, minlength=len(self.needed))
+        place = tokens.ranges(np.zeros(len(counts), np.int64), counts)
+        chosen = order[place < np.repeat(counts - (self.needed - 1) + 2, counts)]
+        keys = np.unique(self.pair_of[chosen] * len(self.needed) + self.item_of[chosen])
+        pair, item = np.divmod(keys, len(self.needed))
+        return item, np.searchsorted(pair, np.arange(len(self.pairs) + 1))
+
+
+class Passages(NamedTuple):
+    """Stretches of a batch of texts that may hold an item: text, item, first word and end."""
+
+    text: np.ndarray
+    item: np.ndarray
+    first: np.ndarray
+    end: np.ndarray
+
+
+def _passages(items: Items, at: np.ndarray, pair: np.ndarray, text: np.ndarray, listed: np.ndarray, bounds: np.ndarray) -> Passages:
+    """Passages around the word pairs numbered ``pair`` that start at the words ``at`` of the texts ``text``."""
+    counts = bounds[pair + 1] - bounds[pair]
+    item, place = listed[tokens.ranges(bounds[pair], counts)], np.repeat(np.arange(len(at)), counts)
+    order = np.argsort(item, kind="stable")
+    item, place = item[order], place[order]
+    same = (item[1:] == item[:-1]) & (text[place[1:]] == text[place[:-1]])
+    gap = np.diff(at[place])
+    near = np.zeros(len(item) + 1, bool)
+    near[1:-1] = same & (gap <= items.reach[item[1:]])
+    kept = near[1:] | near[:-1]
+    item, place = item[kept], place[kept]
+    apart = (item[1:] != item[:-1]) | (text[place[1:]] != text[place[:-1]]) | (np.diff(at[place]) > 2 * items.reach[item[1:]])
+    cut = np.flatnonzero(apart) + 1
+    first, last = (np.append(0, cut), np.append(cut, len(item)) - 1) if len(item) else (cut, cut)
+    item, owner = item[first], text[place[first]]
+    low = np.maximum(np.searchsorted(at, at[place[first]] - items.reach[item]), np.searchsorted(text, owner))
+    high = np.minimum(np.searchsorted(at, at[place[last]] + items.reach[item], side="right"), np.searchsorted(text, owner, side="right"))
+    which, inside = np.repeat(np.arange(len(item)), high - low), tokens.ranges(low, high - low)
+    keys = item[which] * len(items.pairs) + pair[inside]
+    found = items.members[np.minimum(np.searchsorted(items.members, keys), len(items.members) - 1)] == keys
+    which, inside = which[found], inside[found]
+    ends = np.searchsorted(which, np.arange(len(item) + 1))
+    enough = np.flatnonzero(np.diff(ends) >= items.needed[item] - 1)
+    return Passages(owner[enough], item[enough], at[inside[ends[enough]]], at[inside[ends[enough + 1] - 1]] + 2)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, n: int = 5, least: float = 0.5) -> DataFrame:
     """Benchmark passages in documents.
 
-    Returns a row for every document and item whose best alignment scores
-    ``least`` of the item's words or more: doc_id, item_id, score (1 for a whole,
-    unchanged item), first_word and last_word of the passage in the document.
+    Returns a row for every passage of a document whose best alignment with an
+    item scores ``least`` of the item's words and ``n`` words (3 at least) or
+    more: doc_id, item_id, score (1 for a whole, unchanged item), first_word and
+    last_word of the passage in the document.
     """
+    if n < 3:
+        raise ValueError("n must be 3 or more")
     doc_type, item_type = (d.schema[c].dataType.simpleString() for d, c in ((docs, "doc_id"), (benchmark, "item_id")))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, values = [], []
-            for i, (item, passage, offset) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("item", "passage", "offset")), strict=True)):
-                item, passage = np.frombuffer(item, np.uint64), np.frombuffer(passage, np.uint64)
-                best, end = align(item, passage)
-                if best >= least * len(item):
-                    begin = end - align(item[::-1], passage[:end][::-1])[1]
-                    rows.append(i)
-                    values.append((best / len(item), offset + begin, offset + end - 1))
-            chosen = batch.select(["doc_id", "item_id"]).take(pa.array(rows, pa.int64()))
-            scores, first, last = zip(*values, strict=True) if values else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [*chosen.columns, pa.array(scores, pa.float64()), pa.array(first, pa.int64()), pa.array(last, pa.int64())],
-                names=["doc_id", "item_id", "score", "first_word", "last_word"],
-            )
-
-    items = store(_seeds(benchmark, n).withColumn("item_row", F.monotonically_increasing_id()), "items")
-    seeds = items.select("item_row", F.explode("seeds").alias("seed"))
-    margin = items.agg(F.max("n_words")).first()[0] or 0
-    passages = _passages(docs, KeyBits.of(seeds, "seed"), n, margin).withColumn("row", F.monotonically_increasing_id())
-    passages = store(passages, "passages")
-    found = passages.select("row", F.explode("found").alias("seed"))
-    known = seeds.join(found.groupBy("seed").agg(F.count(F.lit(1)).alias("n")), "seed")
-    middle = known.groupBy("item_row").agg(F.percentile_approx("n", 0.5).alias("middle"))
-    rare = known.join(middle, "item_row").where(F.col("n") <= EVERYDAY * F.col("middle")).select("item_row", "seed")
-    pairs = found.join(rare, "seed").select("row", "item_row").distinct()
-    together = pairs.join(passages, "row").join(items, "item_row").select("doc_id", "item_id", "item", "passage", "offset")
-    scored = together.mapInArrow(
-        score, f"doc_id {doc_type}, item_id {item_type}, score double, first_word bigint, last_word bigint"
-    )
-    return scored
+    texts = benchmark.where("text is not null").select("item_id", F.lower("text").alias("text"))
+    blocks = 1 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS
+    plain = docs.select("doc_id", F.lower("text").alias("text"))
+
+    def leaks_of(block: int) -> DataFrame:
+        part = texts.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        shared = docs.sparkSession.sparkContext.broadcast(Items.of(part.toArrow(), n, least))
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            items, rare = shared.value, None
+            if not len(items.pairs):
+                return
+            screen = np.zeros(1 << 22, bool)
+            screen[items.pairs & np.uint64(len(screen) - 1)] = True
+            for batch in tokens.text_blocks(batches):
+                words = _words(batch.column("text"))
+                at, counts = tokens.ngram_starts(words.bounds, 2)
+                pairs = tokens.hash_ngrams(words.hashes, at, 2)
+                hit = np.flatnonzero(screen[pairs & np.uint64(len(screen) - 1)])
+                pair = np.minimum(np.searchsorted(items.pairs, pairs[hit]), len(items.pairs) - 1)
+                known = items.pairs[pair] == pairs[hit]
+                hit, pair = hit[known], pair[known]
+                at, text = at[hit], np.repeat(np.arange(len(counts)), counts)[hit]
+                if rare is None:
+                    rare = items.rarest(np.bincount(pair, minlength=len(items.pairs)))
+                total = np.append(0, np.cumsum(np.diff(rare[1])[pair]))
+                ends = np.searchsorted(text, np.arange(batch.num_rows + 1))
+                rows, found, values, known_scores = [], [], [], {}
+                doc = 0
+                while doc < batch.num_rows:
+                    until = max(doc + 1, int(np.searchsorted(total[ends], total[ends[doc]] + PAIRS_AT_ONCE, side="right")) - 1)
+                    part = slice(ends[doc], ends[until])
+                    for owner, item, first, end in zip(*_passages(items, at[part], pair[part], text[part], *rare), strict=True):
+                        passage = words.hashes[first:end]
+                        key = (item, passage.tobytes())
+                        if key not in known_scores:
+                            wanted = items.words.hashes[items.words.bounds[item] : items.words.bounds[item + 1]]
+                            best, stop = align(wanted, passage)
+                            begin = stop - align(wanted[::-1], passage[:stop][::-1])[1] if best >= items.needed[item] else 0
+                            known_scores[key] = best, best / len(wanted), begin, stop - 1
+                        best, score, begin, last = known_scores[key]
+                        if best >= items.needed[item]:
+                            offset = first - words.bounds[owner]
+                            rows.append(owner)
+                            found.append(item)
+                            values.append((score, offset + begin, offset + last))
+                    doc = until
+                scores, begins, lasts = zip(*values, strict=True) if values else ((), (), ())
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("doc_id").take(pa.array(rows, pa.int64())), items.ids.take(pa.array(found, pa.int64())),
+                        pa.array(scores, pa.float64()), pa.array(begins, pa.int64()), pa.array(lasts, pa.int64()),
+                    ],
+                    names=["doc_id", "item_id", "score", "first_word", "last_word"],
+                )
+
+        return plain.mapInArrow(search, f"doc_id {doc_type}, item_id {item_type}, score double, first_word bigint, last_word bigint")
+
+    return reduce(DataFrame.unionByName, map(leaks_of, range(blocks)))
 
 
 def benchmark_leaks(spark, sf_dir: str) -> DataFrame:

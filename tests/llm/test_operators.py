@@ -100,6 +100,14 @@ def test_edited_benchmark_items_are_found(spark, documents):
     assert 0.8 < got[2]["score"] < 1
 
 
+def test_a_leak_repeated_in_many_documents_is_found_in_each(spark, documents):
+    item = [f"i{k}" for k in range(40)]
+    edited = [f"new{k}" if k % 6 == 5 else w for k, w in enumerate(item)]
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    got = decontamination.find_leaks(documents([(0, " ".join(item)), *((d, " ".join(edited)) for d in range(1, 10))]), items)
+    assert {r["doc_id"] for r in got.collect()} == set(range(10))
+
+
 def test_licence_templates(documents):
     texts = [
         (1, "Copyright 2020 A. Writer. Released under the MIT License."), (2, "the mit license, the MIT license"),
