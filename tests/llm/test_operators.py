@@ -108,6 +108,33 @@ def test_a_leak_repeated_in_many_documents_is_found_in_each(spark, documents):
     assert {r["doc_id"] for r in got.collect()} == set(range(10))
 
 
+def test_leaks_without_long_unchanged_runs_are_found(spark, documents):
+    item = [f"i{k}" for k in range(40)]
+    edited = [f"new{k}" if k % 5 == 4 else w for k, w in enumerate(item)]
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    (row,) = decontamination.find_leaks(documents([(1, " ".join(edited))]), items).collect()
+    assert (row["score"], row["first_word"], row["last_word"]) == (25 / 40, 0, 38)
+
+
+def test_leaks_match_alignment_of_every_pair(spark, documents):
+    """Copies with words changed, left out or added at random, many of them alike, and a phrase that most documents have."""
+    rng = random.Random(4)
+    phrase = sentence(rng, 6, 9999)
+    items = {i: sentence(rng, size, 9999) + phrase for i, size in enumerate((4, 9, 20, 34, 34))}
+    texts = [sentence(rng, 30) + phrase for _ in range(60)]
+    for words in items.values():
+        for share in (0.1, 0.15, 0.2, 0.25) * 4:
+            edited = [x for w in words for x in rng.choice([["new"], [], [w, "new"]] if rng.random() < share else [[w]])]
+            texts.append(sentence(rng, 10) + edited + sentence(rng, 10))
+    number = defaultdict(lambda: len(number))
+    arrays = [np.array([number[w] for w in words]) for words in (*items.values(), *texts)]
+    best = {(d, i): decontamination.align(arrays[i], text)[0] for d, text in enumerate(arrays[len(items) :]) for i in items}
+    wanted = {(d, i, score / len(items[i])) for (d, i), score in best.items() if score >= max(5, len(items[i]) / 2)}
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id bigint, text string")
+    got = decontamination.find_leaks(documents([(d, " ".join(w)) for d, w in enumerate(texts)]), table).collect()
+    assert {(r["doc_id"], r["item_id"], r["score"]) for r in got} == wanted
+
+
 def test_licence_templates(documents):
     texts = [
         (1, "Copyright 2020 A. Writer. Released under the MIT License."), (2, "the mit license, the MIT license"),
