@@ -4,10 +4,18 @@ E-mail addresses, phone numbers, card numbers, IP addresses and personal names
 are detected. Each entity gets a surrogate derived from a secret key, so all
 its mentions, in any spelling and any document, get the same one. Digits stay
 digits, letters keep their case and script, punctuation stays, valid card
-numbers stay valid, and given names keep their gender.
+numbers stay valid, and common given names keep their gender.
+
+Phone numbers are told by their number of digits, in any grouping. Names are
+told by a common given name, a title, an introduction ("my name is") or, for
+other capitalised pairs, by what follows: a verb of people or an address. Once
+a name is found, its parts are replaced wherever they stand alone in that text.
+Capitalised pairs without any such sign stay, as most are places and headings;
+so do names written in scripts without capitals.
 
 Surrogates are checked over the whole corpus. If two entities would get the
 same one, or one would equal a real entity, all but one entity draw again.
+Given names are exchanged among each other instead.
 
 Null texts stay null, empty ones stay empty. Repeated rows are rewritten each.
 Columns other than ``doc_id`` and ``text`` are ignored.
@@ -17,33 +25,137 @@ from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.llm.given_names import GROUP, NAMES
 from marketlens.llm.tables import store
 
-GIVEN_NAMES = {
-    "latin female": "Alice Anna Claire Elena Emma Ingrid Julia Laura Lucia Maria Sophie Susan".split(),
-    "latin male": "Antonio Carlos David Heinrich James Johann Michael Pablo Peter Pierre Robert Thomas".split(),
-    "cyrillic female": "Анна Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
-    "cyrillic male": "Алексей Андрей Дмитрий Иван Михаил Николай Сергей Юрий".split(),
-}
-
-_GIVEN = {name: group for group, names in GIVEN_NAMES.items() for name in names}
-PATTERNS = {
-    "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
-    "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]\d{3,4}(?![\w-])|(?<![\w+])\+\d{8,15}(?!\w)",
-    "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
-    "name": rf"\b(?:{'|'.join(_GIVEN)})\s+[^\W\d_a-zа-я][^\W\d_]+(?:-[^\W\d_]+)?\b",
-}
-_ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
-_HINT = re.compile(rf"@|\d[\d .()-]{{6}}|{'|'.join(_GIVEN)}")
-"""What every match contains; texts without it are left alone at once."""
+_ADDRESS = re.compile(
+    r"(?P<email>(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+)"
+    r"|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d))"
+)
+_NUMBER = re.compile(r"(?<![\w+])(?:\+ ?)?\(?\d(?:(?:\) ?|[ ./\u00a0\u2011-]\(?| [-/\u2013(] ?)?\d){6,}(?!\w)")
+_GROUPED_PHONE = re.compile(r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]\d{3,4}(?![\w-])")
+_NO_PHONE = re.compile(
+    r"\d{4}([-./])\d\d?\1\d\d?(?!\d).*|\d\d?([-./])\d\d?\2\d{4}(?!\d).*|\d+\.\d+|[1-9]\d{0,2}(?:\.\d{3})+|[1-9](?: \d{3})+|(?:(?:19|20)\d\d[ /-]?)+"
+)
+"""Dates, decimals, thousands and years."""
+_PHONE_CUE = re.compile(r"(?:phone|tel|telefon|teléfono|téléphone|telefone|mobile|móvil|mobil|cell|call|fax|fon|тел|телефон|τηλ|τηλέφωνο)\W{0,3}$", re.I)
+
+_GAP = r"[^\S\n]*+\n?+[^\S\n]*+(?<=\s)"
+_CAPITAL = r"[^\W\d_a-zß-öø-ÿа-џΐά-ώ]"
+_WORD = rf"{_CAPITAL}(?:\.|[^\W\d_]++(?:[-'’](?!s\b)[^\W\d_]++)*+)"
+_PARTICLE = r"(?:de|del|della|di|da|do|dos|das|du|la|le|van|von|der|den|zu|zur|ter|bin|ibn|al|el|y)"
+_RUN = re.compile(rf"(?<![\w@]){_WORD}(?:{_GAP}(?:{_PARTICLE}{_GAP}){{0,3}}{_WORD})*+")
+_PART = re.compile(_WORD)
+_TITLES = set(
+    """mr mrs ms miss mx dr prof professor sir dame herr herrn frau señor señora sr sra don doña monsieur madame mme mlle signor signora senhor
+    senhora господин госпожа доктор κύριος κυρία κύριε""".split()
+)
+_INTRODUCED = re.compile(
+    r"(?:\b(?:mr|mrs|ms|dr|prof|sr|sra|mme|mlle|г-н|г-жа|κ|κα)\.?|name is|name ?:|signed(?: by)?:?|mein name ist|ich heiße|je m['’]appelle|me llamo|mi nombre es|"
+    r"meu nome é|меня зовут|με λένε|ονομάζομαι|señora?|herrn?|frau|monsieur|madame|господин|госпожа|κύριος|κυρία)\s+$", re.I
+)
+_BEFORE_NAMES = set(
+    """mr mrs ms dr prof sr sra mme mlle г-н г-жа κ κα is name by signed ist heiße appelle llamo es é зовут λένε ονομάζομαι señor señora herr herrn
+    frau monsieur madame господин госпожа κύριος κυρία""".split()
+)
+"""Last words of introductions, which are quicker to look up."""
+_PERSONAL = re.compile(
+    r",?\s+(?:said|says|told|asked|wrote|writes|replied|lives|lived|was born|died|married|aged|sagte|schrieb|wohnt|dijo|nació|escribió|vive|a dit|habite|"
+    r"сказал|родил|написал|живёт|είπε|γεννήθηκε|έγραψε)|[\s,;:(<\[]{1,3}(?:[\w.+-]{1,64}@|\+\d)"
+)
+_NO_NAMES = set(
+    """the a an this that these those it he she we they i you in on at of for and or but if as by to from with when while after before our my his her
+    its their der die das ein eine und im am el los las un una y en le les une et dans о в на и но это он она они мы я ο η το οι τα και""".split()
+)
+
+
+class Mention(NamedTuple):
+    start: int
+    end: int
+    kind: str
+
+
+def _gaps(text: str, taken: list[Mention]) -> Iterator[tuple[int, int]]:
+    """Stretches of a text between mentions."""
+    at = 0
+    for mention in sorted(taken):
+        yield at, mention.start
+        at = mention.end
+    yield at, len(text)
+
+
+def _numbers(text: str, run: re.Match) -> Iterator[Mention]:
+    """Phone and card numbers in a run of digits."""
+    written = run[0]
+    digits = re.sub(r"\D", "", written)
+    groups = re.findall(r"\d+", written)
+    plus = written.startswith("+")
+    if 13 <= len(digits) <= 19 and not plus and re.fullmatch(r"\d(?:[ -]?\d)+", written) and (len(groups) == 1 or _luhn(digits) == 0):
+        yield Mention(*run.span(), "card")
+    elif _NO_PHONE.fullmatch(written):
+        return
+    elif len(digits) <= 15 and (
+        plus or (len(groups) > 1 and written[0] in "(0") or (len(digits) >= 9 and written[0] == "0")
+        or (len(digits) >= 9 and len(groups) > 1 and max(map(len, groups)) > 2) or _PHONE_CUE.search(text, max(0, run.start() - 16), run.start())
+    ):
+        yield Mention(*run.span(), "phone")
+    else:
+        parts = [Mention(*m.span(), "phone") for m in _GROUPED_PHONE.finditer(text, *run.span())]
+        yield from parts or ([Mention(*run.span(), "card")] if 13 <= len(digits) <= 19 and re.fullmatch(r"\d(?:[ -]?\d)+", written) else [])
+
+
+def _introduced(text: str, at: int) -> bool:
+    before = text[max(0, at - 24) : at]
+    last = re.split(r"[\s'’]+", before.rstrip(" \t\n.:"))[-1].lower()
+    return last in _BEFORE_NAMES and _INTRODUCED.search(before) is not None
+
+
+def _name(text: str, run: re.Match) -> Mention | None:
+    """The personal name in a run of capitalised words."""
+    words = list(_PART.finditer(text, *run.span()))
+    plain = [w[0].lower().rstrip(".") for w in words]
+    titles = [k for k, word in enumerate(plain) if word in _TITLES]
+    first = titles[-1] + 1 if titles else 0
+    if first == len(words):
+        return None
+    known = next((k for k in range(first, len(words) - 1) if plain[k] in GROUP), None)
+    if not titles and not _introduced(text, run.start()):
+        if known is not None:
+            first = known
+        else:
+            while first < len(words) and plain[first] in _NO_NAMES:
+                first += 1
+            if not 2 <= len(words) - first <= 3 or not _PERSONAL.match(text, run.end()):
+                return None
+    last = min(len(words), first + 4) - 1
+    while last > first and plain[last] in _NO_NAMES:
+        last -= 1
+    if not words[first][0][0].isupper() or plain[first] in _NO_NAMES or (last == first and len(plain[first]) < 2):
+        return None
+    return Mention(words[first].start(), words[last].end(), "name")
+
+
+def find_mentions(text: str) -> list[Mention]:
+    """All personal data in a text, in order."""
+    found = [Mention(*m.span(), m.lastgroup) for m in _ADDRESS.finditer(text)] if "@" in text or "." in text else []
+    found += [n for gap in list(_gaps(text, found)) for run in _NUMBER.finditer(text, *gap) for n in _numbers(text, run)]
+    names = [n for gap in list(_gaps(text, found)) for run in _RUN.finditer(text, *gap) if (n := _name(text, run))]
+    found += names
+    parts = {w[0] for n in names for w in _PART.finditer(text, n.start, n.end) if len(w[0]) > 2 or w[0][-1] != "."}
+    if parts:
+        alone = re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(parts | {p.upper() for p in parts}, key=len, reverse=True)))})(?!\w)")
+        found += [Mention(*m.span(), "name") for gap in list(_gaps(text, found)) for m in alone.finditer(text, *gap)]
+    return sorted(found)
+
 
 SMALL_TABLE = 50_000
 """Most redrawn entities that are sent to every executor; larger tables are joined by shuffling."""
@@ -63,7 +175,8 @@ def _luhn(digits: str) -> int:
 
 
 def _letter(old: str, value: int) -> str:
-    letters = next((a for a in ALPHABETS if old.lower() in a), ALPHABETS[0])
+    plain = unicodedata.normalize("NFD", old.lower())[0].replace("ς", "σ")
+    letters = next((a for a in ALPHABETS if plain in a), ALPHABETS[0])
     new = letters[value % len(letters)]
     return new.upper() if old.isupper() else new
 
@@ -76,11 +189,12 @@ def surrogate(key: bytes, kind: str, canonical: str, draw: int = 0) -> str:
     if kind == "ip":
         return ".".join(str(1 + v % 254) for v in values[:4])
     if kind == "name":
-        given, _, family = canonical.partition(" ")
-        names = GIVEN_NAMES[_GIVEN[given.title()]]
-        shift = 1 + hashlib.blake2b(b"given", key=key).digest()[0] % (len(names) - 1)
-        new = names[(names.index(given.title()) + shift) % len(names)]
-        return f"{new.lower()} " + "".join(_letter(c, v) if c.isalpha() else c for c, v in zip(family, values, strict=False))
+        if canonical in GROUP:
+            names = NAMES[GROUP[canonical]]
+            shift = 1 + int.from_bytes(hashlib.blake2b(b"given", key=key).digest()[:4]) % (len(names) - 1)
+            return names[(names.index(canonical) + shift) % len(names)]
+        longer = canonical + canonical[-1] * (max(0, 5 - len(canonical)) + draw // 4 if len(canonical) > 1 else 0)
+        return "".join(_letter(c, v) if c.isalpha() else c for c, v in zip(longer, values, strict=False))
     kept = canonical.rfind(".") if kind == "email" else len(canonical)
     new = "".join(
         str(v % 10) if c.isdigit() else _letter(c, v) if c.isalpha() else c for c, v in zip(canonical[:kept], values, strict=False)
@@ -97,24 +211,40 @@ def dress(mention: str, kind: str, new: str) -> str:
         return re.sub(r"\d", lambda _: next(digits), mention)
     if kind == "ip":
         return new
-    spaced = iter(re.findall(r"\S", new))
     if kind == "name":
-        given, gap, family = re.match(r"(\S+)(\s+)(.*)", mention, re.S).groups()
-        first, _, last = new.partition(" ")
-        return first.title() + gap + "".join(n.upper() if o.isupper() else n for o, n in zip(family, last, strict=True))
+        if len(mention) > 1 and mention.isupper():
+            return new.upper()
+        capitals = {i for i, c in enumerate(mention) if c.isupper()} if len(new) >= len(mention) else {0}
+        return "".join(c.upper() if i in capitals else c for i, c in enumerate(new))
+    spaced = iter(re.findall(r"\S", new))
     return "".join(n.upper() if o.isupper() else n for o, n in zip(mention, spaced, strict=True))
 
 
+def _entities(text: str, mention: Mention) -> Iterator[tuple[int, int, str]]:
+    """Place and common form of what gets a surrogate of its own: every part of a name, or the whole mention."""
+    start, end, kind = mention
+    if kind != "name":
+        yield start, end, entity(kind, text[start:end])
+        return
+    for part in _PART.finditer(text, start, end):
+        if part[0][-1] != ".":
+            yield *part.span(), entity(kind, part[0])
+        else:
+            yield part.start(), part.end() - 1, entity(kind, part[0][:-1])
+
+
 def _mentions(docs: DataFrame) -> DataFrame:
     """Distinct entities of every text (text_key, kind, entity)."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = {
-                (key, match.lastgroup, entity(match.lastgroup, match[0]))
-                for key, text in zip(batch.column("text_key").to_pylist(), batch.column("text"), strict=True)
-                if text.is_valid and _HINT.search(plain := text.as_py())
-                for match in _ANY.finditer(plain)
+                (key, mention.kind, name)
+                for key, plain in zip(batch.column("text_key").to_pylist(), (text.as_py() for text in batch.column("text")), strict=True)
+                if plain
+                for mention in find_mentions(plain)
+                for _, _, name in _entities(plain, mention)
+                if mention.kind != "name" or (name not in GROUP and len(name) > 1)
             }
             columns = zip(*sorted(found), strict=True) if found else [()] * 3
             yield pa.RecordBatch.from_arrays(
@@ -156,13 +286,14 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
                 plain = text.as_py()
                 turns = {(d["kind"], d["entity"]): d["draw"] for d in draws.as_py() or []}
 
-                def new(match: re.Match, turns: dict = turns) -> str:
-                    kind, name = match.lastgroup, entity(match.lastgroup, match[0])
-                    return dress(match[0], kind, surrogate(key, kind, name, turns.get((kind, name), 0)))
-
-                plain, count = _ANY.subn(new, plain) if plain and _HINT.search(plain) else (plain, 0)
-                texts.append(plain)
-                counts.append(count)
+                mentions, pieces, at = find_mentions(plain) if plain else [], [], 0
+                for mention in mentions:
+                    for start, end, name in _entities(plain, mention):
+                        new = surrogate(key, mention.kind, name, turns.get((mention.kind, name), 0))
+                        pieces += [plain[at:start], dress(plain[start:end], mention.kind, new)]
+                        at = end
+                texts.append("".join([*pieces, plain[at:]]) if mentions else plain)
+                counts.append(len(mentions))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(counts, pa.int64())], names=["doc_id", "text", "n_replaced"]
             )

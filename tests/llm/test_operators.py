@@ -157,6 +157,20 @@ def test_surrogates_are_consistent_and_distinct(documents):
     assert "lopez" not in (got[1]["text"] + got[2]["text"]).lower()
 
 
+def test_names_and_phone_numbers_of_any_form_are_replaced(documents):
+    # People and numbers are made up for the test.
+    texts = [
+        "John Smith met Mary Jones. Later Smith left.", "Ο Γιώργος Παπαδόπουλος ζει εδώ.", "Dr. Zanele Khumalo called", "my name is Thandiwe",
+        "Call 01 23 45 67 89, 030 12345678 or (11) 98765-4321", "On 2024-01-15 10:30 New York had 1.234.567 rows, 3.14159265 each",
+    ]
+    got = {r["doc_id"]: r for r in pii.replace_personal_data(documents(list(enumerate(texts))), b"key").collect()}
+    assert [got[i]["n_replaced"] for i in range(6)] == [3, 1, 1, 1, 3, 0]
+    assert not re.search("John|Smith|Mary|Jones|Γιώργος|Παπαδόπουλος|Zanele|Khumalo|Thandiwe|4567|12345678|98765", " ".join(got[i]["text"] for i in range(5)))
+    assert re.fullmatch(r"\w+ (\w+) met \w+ \w+\. Later \1 left\.", got[0]["text"])
+    assert re.fullmatch(r"Call \d\d \d\d \d\d \d\d \d\d, \d{3} \d{8} or \(\d\d\) \d{5}-\d{4}", got[4]["text"])
+    assert got[5]["text"] == texts[5]
+
+
 def test_taken_surrogates_are_drawn_again(spark, monkeypatch):
     monkeypatch.setattr(pii, "surrogate", lambda key, kind, name, draw=0: f"{int(name) % 3 + 10 * draw + 100}")
     entities = spark.createDataFrame([("card", str(i)) for i in range(6)], "kind string, entity string")
