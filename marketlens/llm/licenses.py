@@ -26,18 +26,49 @@ PHRASES = {
     "mit license": "mit",
 }
 
+_GNU = """under the <<optional>>terms of the<<end>> GNU {} <<optional>>as published by the Free Software Foundation<<end>>
+    <<optional>>either<<end>> version {}"""
+_BSD_START = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions
+    are met <<any 1>> Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer
+    <<any 1>> Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+    documentation and/or other materials provided with the distribution """
+_BSD_NAMES = """<<any 1>> Neither the name of <<any 12>> nor the names of its contributors may be used to endorse or promote products derived from
+    this software without specific prior written permission """
+_BSD_END = """This software is provided by <<any 12>> "as is" and any express or implied warranties, including, but not limited to, the implied
+    warranties of merchantability and fitness for a particular purpose are disclaimed. In no event shall <<any 12>> be liable for any direct,
+    indirect, incidental, special, exemplary, or consequential damages (including, but not limited to, procurement of substitute goods or services;
+    loss of use, data, or profits; or business interruption) however caused and on any theory of liability, whether in contract, strict liability,
+    or tort (including negligence or otherwise) arising in any way out of the use of this software, even if advised of the possibility of such damage"""
+
 TEMPLATES = {
+    "agpl-3.0": _GNU.format("Affero General Public License", 3),
     "apache-2.0": "Licensed under the Apache License <<optional>>Version<<end>> 2.0",
+    "bsd-2-clause": _BSD_START + _BSD_END,
+    "bsd-3-clause": _BSD_START + _BSD_NAMES + _BSD_END,
     "cc-by-4.0": "Licensed under <<optional>>a<<end>> <<optional>>the<<end>> CC BY 4.0",
     "cc-by-nc-4.0": "Licensed under <<optional>>a<<end>> <<optional>>the<<end>> CC BY NC 4.0",
     "cc-by-sa-4.0": "Licensed under <<optional>>a<<end>> <<optional>>the<<end>> CC BY SA 4.0",
-    "gpl-2.0": "is licensed under the <<optional>>terms of the<<end>> GNU General Public License <<optional>>as published by the Free Software Foundation<<end>> version 2",
-    "gpl-3.0": "is licensed under the <<optional>>terms of the<<end>> GNU General Public License <<optional>>as published by the Free Software Foundation<<end>> version 3",
+    "gpl-2.0": _GNU.format("General Public License", 2),
+    "gpl-3.0": _GNU.format("General Public License", 3),
     "isc": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
-        is hereby granted, provided that the above copyright notice and this permission notice appear in all copies""",
+        is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
+        The software is provided "as is" and <<any 8>> disclaims all warranties with regard to this software including all implied warranties of
+        merchantability and fitness. In no event shall <<any 8>> be liable for any special, direct, indirect, or consequential damages or any damages
+        whatsoever resulting from loss of use, data or profits, whether in an action of contract, negligence or other tortious action, arising out of
+        or in connection with the use or performance of this software""",
+    "lgpl-2.1": _GNU.format("Lesser General Public License", 2.1),
+    "lgpl-3.0": _GNU.format("Lesser General Public License", 3),
     "mit": "<<optional>>Copyright <<any 12>><<end>> Released under the MIT License",
-    "mit-text": """Permission is hereby granted, free of charge, to any person obtaining a copy of <<any 8>>
-        <<optional>>and associated documentation files<<end>> (the <<any 2>>), to deal in <<any 2>> without restriction""",
+    "mit-text": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
+        <<optional>>and associated documentation files<<end>> (the <<any 2>>), to deal in the <<any 2>> without restriction, including without
+        limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the <<any 2>>, and to permit persons
+        to whom the <<any 2>> is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice
+        <<optional>>(including the next paragraph)<<end>> shall be included in all copies or substantial portions of the <<any 2>>.
+        The <<any 2>> is provided "as is", without warranty of any kind, express or implied, including but not limited to the warranties of
+        merchantability, fitness for a particular purpose and noninfringement. In no event shall <<any 12>> be liable for any claim, damages or other
+        liability, whether in an action of contract, tort or otherwise, arising from, out of or in connection with the <<any 2>> or the use or other
+        dealings in the <<any 2>>""",
+    "mpl-2.0": "subject to the terms of the Mozilla Public License <<any 1>> 2.0",
 }
 """Notices by label. Between << and >> stand: optional ... end, and the most words that may replace a part."""
 

@@ -146,6 +146,14 @@ def test_licence_templates(documents):
     }
 
 
+def test_standard_notices_and_whole_licence_texts(documents):
+    whole = {k: re.sub("<<.*?>>", " ", licenses.TEMPLATES[k]) for k in ("mit-text", "isc", "bsd-2-clause", "bsd-3-clause")}
+    gnu = "under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version 3 of the License"
+    texts = [*whole.values(), *(t.replace("in no event", "in any event").replace("In no event", "In any event") for t in whole.values()), gnu.format(""), gnu.format("Lesser ")]
+    got = {r["doc_id"]: (r["labels"], r["score"]) for r in licenses.find_licenses(documents(list(enumerate(texts)))).collect()}
+    assert [got[i] for i in range(10)] == [*((k, 1.0) for k in whole), *[("", 0.0)] * 4, ("gpl,gpl-3.0", 1.0), ("lgpl-3.0", 1.0)]
+
+
 def test_surrogates_are_consistent_and_distinct(documents):
     # People, numbers and addresses are made up for the test.
     texts = [(1, "Call +1 (052) 555-0934 or write to Maria.Lopez@mail.example.com, Maria Lopez"), (2, "+1 052 555 0934 and maria.lopez@mail.example.com"), (3, "plain text 12")]
