@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.operators import metrics
 from marketlens.operators.dedup import first_by_order
 from marketlens.operators.profile import profile_tables
-from marketlens.plans import churn, cleaning, delay, demand, features, pipelines, reports, segments, shipping, shopping, summary
+from marketlens.plans import (
+    churn, cleaning, delay, deliveries, demand, features, pipelines, reports, segments, shipping, shopping, summary,
+)
 from marketlens.plans.modeling import materialize
 from marketlens.schemas import RAW_SCHEMAS
 from marketlens.session import run_folder
@@ -305,6 +307,14 @@ def churn_feature_importance(spark: SparkSession, raw_dir: str) -> DataFrame:
     return metrics.ranked_importances(spark, churn.FEATURES, model.featureImportances.toArray())
 
 
+def churn_risk_scoring(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Score every customer for the coming 180 days with a stored model of past behaviour."""
+    t = CleanTables(spark, raw_dir)
+    path = f"{run_folder(spark, 'churn-risk')}/forest"
+    stored = churn.store_risk_model(churn.past_behaviour(t.orders, t.payments, t.reviews, t.lines), path)
+    return churn.score_risk(_churn_labels(t), path if stored else None)
+
+
 # ---- demand
 
 def monthly_demand(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -341,6 +351,10 @@ def forecast_comparison(spark: SparkSession, raw_dir: str) -> DataFrame:
     return demand.forecast_comparison(f, demand.forecast_linear(f), demand.forecast_forest(f))
 
 
+def demand_outlook(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return demand.demand_outlook(monthly_demand(spark, raw_dir))
+
+
 # ---- delivery delay
 
 def delay_features(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -365,6 +379,14 @@ def delay_feature_importance(spark: SparkSession, raw_dir: str) -> DataFrame:
     return metrics.ranked_importances(spark, delay.FEATURES, model.featureImportances.toArray())
 
 
+def open_order_delay_scoring(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Store the delay forest, then score the orders still on their way with the stored copy."""
+    path = f"{run_folder(spark, 'delay-model')}/forest"
+    model, _ = delay.delay_model(delay_features(spark, raw_dir))
+    model.write().overwrite().save(path)
+    return delay.score_open_orders(CleanTables(spark, raw_dir).orders, path)
+
+
 # ---- summary
 
 def model_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -422,6 +444,33 @@ def end_to_end_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     return pipelines.end_to_end_refresh(spark, raw_dir, run_folder(spark, "refresh"))
 
 
+# ---- later deliveries
+
+NEXT = "next_"
+"""What the file names of the second delivery in a raw folder begin with."""
+
+
+def delivery_refresh_log(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Headline figures after each of two deliveries."""
+    work = run_folder(spark, "refresh-log")
+    deliveries.refresh(spark, raw_dir, work, 1)
+    deliveries.refresh(spark, raw_dir, work, 2, NEXT)
+    return deliveries.refresh_log(spark, work)
+
+
+def merge_idempotence_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """What merging the second delivery changes, and whether merging it again changes anything."""
+    run = _loaded_warehouse(spark, raw_dir)
+    return deliveries.repeated_merge_report(spark, f"{run}/warehouse", raw_dir, f"{run}/merge", NEXT)
+
+
+def warehouse_integrity_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Missing parents in the warehouse of both deliveries."""
+    run = _loaded_warehouse(spark, raw_dir)
+    deliveries.merge_batch(spark, f"{run}/warehouse", raw_dir, f"{run}/merge", NEXT)
+    return deliveries.integrity_check(spark, f"{run}/warehouse", f"{run}/orphans")
+
+
 # ---- streaming
 
 
@@ -429,9 +478,8 @@ def _stream_table(spark: SparkSession, raw_dir: str, source: str, key: str, clea
     run = run_folder(spark, f"stream-{source}")
     path = f"{raw_dir.rstrip('/')}/{source}.parquet"
     stream = stream_ingest.read_stream(spark, path, source)
-    buckets = stream_ingest.buckets_for(spark, path)
-    stream_ingest.maintain_table(spark, stream, f"{run}/table", f"{run}/checkpoint", key, clean, buckets)
-    return stream_ingest.read_maintained(spark, f"{run}/table")
+    stream_ingest.maintain_table(spark, stream, f"{run}/table", f"{run}/checkpoint", key, clean)
+    return stream_ingest.read_maintained(spark, f"{run}/table", key)
 
 
 def incremental_order_ingest(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -13,13 +13,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    GBTClassifier, LogisticRegression, RandomForestClassificationModel, RandomForestClassifier,
+)
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from marketlens.functions import floor_days, ratio_r2, rounded_mean_money
 from marketlens.operators import metrics
 from marketlens.operators.splits import stratified_folds, stratified_split
-from marketlens.plans.modeling import SEED, TREE_OPTIONS, UNLIMITED_DEPTH, assemble, materialize, run_parallel, with_scores
+from marketlens.plans.modeling import (
+    FIT_ROWS, SEED, TREE_OPTIONS, UNLIMITED_DEPTH, assemble, fit_rows, materialize, run_parallel, with_scores,
+)
 from marketlens.plans.reports import delivered, payments_per_order, reviews_per_order
 from marketlens.session import ensure_checkpoint_dir
 
@@ -63,14 +67,62 @@ def churn_features(clean_orders: DataFrame, clean_payments: DataFrame, clean_rev
 
 def churn_labels(features: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
     """Recency in whole days before the latest purchase, churn label, and gaps filled with 0."""
-    latest = features.agg(F.max("last_purchase").alias("_latest"))
-    rec = floor_days(F.col("last_purchase"), F.col("_latest"))
-    out = features.crossJoin(F.broadcast(latest)).withColumn("recency_days", rec)
+    out = _with_recency(features, features.agg(F.max("last_purchase").alias("_until")))
     out = out.withColumn(LABEL, F.when(F.col("recency_days") > days, 1).otherwise(0).cast("int"))
     out = out.fillna(0, subset=FEATURES)
     return out.select("customer_id", *FEATURES, LABEL)
 
 
+def _with_recency(features: DataFrame, until: DataFrame) -> DataFrame:
+    """Add whole days from the last purchase to the time in ``until`` (one row, column ``_until``)."""
+    recency = floor_days(F.col("last_purchase"), F.col("_until"))
+    return features.crossJoin(F.broadcast(until)).withColumn("recency_days", recency)
+
+
+def past_behaviour(clean_orders: DataFrame, clean_payments: DataFrame, clean_reviews: DataFrame,
+                   clean_lines: DataFrame, days: int = CHURN_DAYS) -> DataFrame:
+    """What was known of each customer ``days`` before the latest purchase, and whether they then stayed away.
+
+    Features come from delivered, paid orders up to that moment and recency is
+    counted to it. The label is 1 when no such order followed. Customers whose
+    first order came later are left out.
+    """
+    paid = delivered(clean_orders).join(clean_payments.select("order_id"), "order_id", "left_semi")
+    bought = F.col("order_purchase_timestamp")
+    cut = paid.agg((F.max(bought) - F.make_dt_interval(days=F.lit(days))).alias("_until"))
+    timed = paid.crossJoin(F.broadcast(cut))
+    features = churn_features(timed.where(bought <= F.col("_until")).drop("_until"), clean_payments, clean_reviews, clean_lines)
+    came_back = timed.where(bought > F.col("_until")).select("customer_id", F.lit(0).alias(LABEL)).distinct()
+    return (
+        _with_recency(features, cut).join(came_back, "customer_id", "left")
+        .fillna(0, subset=FEATURES).fillna(1, subset=[LABEL]).select("customer_id", *FEATURES, LABEL)
+    )
+
+
+def store_risk_model(past: DataFrame, path: str, most_rows: int = FIT_ROWS) -> bool:
+    """Fit a forest to past behaviour and store it at ``path``; False when there is nothing to learn from.
+
+    Every row is used up to about ``most_rows``.
+    """
+    past = materialize(past)
+    if past.isEmpty():
+        return False
+    forest().fit(assemble(fit_rows(past, "customer_id", most_rows), FEATURES)).write().overwrite().save(path)
+    return True
+
+
+def score_risk(labels: DataFrame, model_path: str | None) -> DataFrame:
+    """Each customer's probability, by the stored forest, of not buying in the coming period; nothing is fitted.
+
+    Without a model the scores are null.
+    """
+    keep = ["customer_id", *FEATURES]
+    if model_path is None:
+        return labels.select(*keep, F.lit(None).cast("double").alias("score"), F.lit(0).alias("prediction"))
+    model = RandomForestClassificationModel.load(model_path)
+    return with_scores(model.transform(assemble(labels, FEATURES)), LABEL, keep)
+
+
 def churn_summary(labels: DataFrame) -> DataFrame:
     return labels.agg(
         F.count(F.lit(1)).alias("customers"),
@@ -149,15 +201,13 @@ def boosting(stages: int = 100) -> GBTClassifier:
 def _fit_score(model_name: str, train: DataFrame, test: DataFrame, scale: bool):
     if scale:
         train, test = _standardized(train, test)
-    tr, te = assemble(train, FEATURES), assemble(test, FEATURES)
     if model_name == "Logistic Regression":
         est = logistic(train.count())
-    elif model_name == "Random Forest":
-        est = forest()
     else:
-        est = boosting()
-    model = est.fit(tr)
-    return model, model.transform(te)
+        train = fit_rows(train, "customer_id")
+        est = forest() if model_name == "Random Forest" else boosting()
+    model = est.fit(assemble(train, FEATURES))
+    return model, model.transform(assemble(test, FEATURES))
 
 
 def fit_model(data: ChurnData, model_name: str):

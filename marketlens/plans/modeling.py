@@ -16,6 +16,8 @@ SEED = 42
 # Deep trees: cache each row's node id instead of re-walking trees, and let
 # one pass over the data grow more nodes at once.
 TREE_OPTIONS = {"cacheNodeIds": True, "maxMemoryInMB": 1024, "checkpointInterval": 10}
+# Most rows that a tree model is fitted to. Trees grow with their rows and are gathered on the driver.
+FIT_ROWS = 1_000_000
 # Rows per partition of a small and of a large model input.
 FEW_ROWS, MANY_ROWS = 5_000, 500_000
 FEW_PARTITIONS = 64
@@ -25,6 +27,15 @@ def assemble(df: DataFrame, features: list[str], out: str = "features") -> DataF
     return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid="keep").transform(df)
 
 
+def fit_rows(df: DataFrame, key: str, most: int = FIT_ROWS) -> DataFrame:
+    """The rows to fit a model to: all of them, or about ``most``, chosen by a hash of ``key``."""
+    rows = df.count()
+    if rows <= most:
+        return df
+    parts = 1 << 30
+    return df.where(F.pmod(F.xxhash64(F.lit(SEED), F.lit("fit"), F.col(key)), F.lit(parts)) < parts * most // rows)
+
+
 def with_scores(predictions: DataFrame, label: str, keep: list[str]) -> DataFrame:
     """Keep ``keep`` columns, the class-1 probability as ``score`` and a 0.5-threshold ``prediction``.
 

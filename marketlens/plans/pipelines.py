@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import time
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -19,9 +20,10 @@ from marketlens.plans import cleaning, features, reports, segments
 from marketlens.plans.modeling import run_parallel
 from marketlens.plans.summary import model_summary
 from marketlens.schemas import WAREHOUSE_NAMES
-from marketlens.sources.raw import nan_to_null, read_sound_tables
-from marketlens.sources.warehouse import export_text, read_table, write_staging, write_table
-from marketlens.tables import WarehouseTables
+from marketlens.sources.layers import layers
+from marketlens.sources.raw import read_sound_tables
+from marketlens.sources.warehouse import export_text, read_table, table_path, write_staging, write_table
+from marketlens.tables import RAW_PRODUCTS, WarehouseTables, read_warehouse
 
 CLEANERS = {
     "shop_orders": cleaning.clean_orders,
@@ -35,18 +37,15 @@ CLEANERS = {
 
 
 def inventory(spark: SparkSession, warehouse_dir: str, names=None) -> DataFrame:
-    """(table_name, rows) for each stored warehouse table."""
-    parts = []
-    for name in names or WAREHOUSE_NAMES.values():
-        parts.append(read_table(spark, warehouse_dir, name).agg(
-            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """(table_name, rows) for each stored table, by default the warehouse tables."""
+    names = names or [n for n in WAREHOUSE_NAMES.values() if layers(spark, table_path(warehouse_dir, n))]
+    return reduce(DataFrame.unionByName, [
+        read_warehouse(spark, warehouse_dir, name).agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"))
+        for name in names
+    ])
 
 
-def _store_failures(spark: SparkSession, failures: dict[str, str], folder: str) -> None:
+def store_failures(spark: SparkSession, failures: dict[str, str], folder: str) -> None:
     rows = spark.createDataFrame(list(failures.items()), "table_name string, error string")
     write_table(rows.coalesce(1), folder, "load_failures")
 
@@ -60,7 +59,7 @@ def raw_to_warehouse_load(spark: SparkSession, raw_dir: str, warehouse_dir: str,
     jobs). Returns (stored row counts, quality profile, unreadable sources).
     """
     tables, failures = read_sound_tables(spark, raw_dir)
-    _store_failures(spark, failures, staging_dir)
+    store_failures(spark, failures, staging_dir)
     profile = profile_tables(tables)
     stored = [WAREHOUSE_NAMES[s] for s in CLEANERS if s in tables]
 
@@ -74,7 +73,7 @@ def raw_to_warehouse_load(spark: SparkSession, raw_dir: str, warehouse_dir: str,
     if "products" in tables:
         # Unfilled product measures, kept so a later merge can recompute medians.
         tasks["raw_products"] = lambda: write_table(
-            first_by_order(tables["products"], "product_id"), warehouse_dir, "raw_products")
+            first_by_order(tables["products"], "product_id"), warehouse_dir, RAW_PRODUCTS)
     run_parallel(tasks, workers=4)
     return inventory(spark, warehouse_dir, stored), read_table(spark, staging_dir, "quality_profile"), failures
 
@@ -143,7 +142,7 @@ def ml_model_training(spark: SparkSession, warehouse_dir: str, model_dir: str) -
 STAGES = ("raw_load", "master_enrichment", "business_report", "model_training")
 
 
-def _load_all(spark: SparkSession, raw_dir: str, warehouse_dir: str, staging_dir: str) -> None:
+def load_all(spark: SparkSession, raw_dir: str, warehouse_dir: str, staging_dir: str) -> None:
     """Load the warehouse; a missing source stops the refresh, so the stage isn't marked done."""
     _, _, failures = raw_to_warehouse_load(spark, raw_dir, warehouse_dir, staging_dir)
     missing = {source: failures[source] for source in CLEANERS if source in failures}
@@ -159,7 +158,7 @@ def _finished_runs(spark: SparkSession, state_dir: str) -> int:
         return 0
 
 
-def _done_stages(spark: SparkSession, state_dir: str) -> set[str]:
+def done_stages(spark: SparkSession, state_dir: str) -> set[str]:
     try:
         rows = spark.read.json(f"{state_dir}/stages").collect()
     except Exception:  # no state yet
@@ -167,7 +166,7 @@ def _done_stages(spark: SparkSession, state_dir: str) -> set[str]:
     return {r["stage"] for r in rows}
 
 
-def _mark_done(spark: SparkSession, state_dir: str, stage: str, seconds: float) -> None:
+def mark_done(spark: SparkSession, state_dir: str, stage: str, seconds: float) -> None:
     record = json.dumps({"stage": stage, "seconds": seconds})
     spark.createDataFrame([(record,)], "value string").write.mode("overwrite").text(
         f"{state_dir}/stages/stage={stage}"
@@ -184,10 +183,10 @@ def end_to_end_refresh(spark: SparkSession, raw_dir: str, work_dir: str) -> Data
     """
     wh, states = f"{work_dir}/warehouse", f"{work_dir}/state"
     state = f"{states}/run-{_finished_runs(spark, states)}"
-    done = _done_stages(spark, state)
+    done = done_stages(spark, state)
     ran = []
     steps = {
-        "raw_load": lambda: _load_all(spark, raw_dir, wh, f"{work_dir}/staging"),
+        "raw_load": lambda: load_all(spark, raw_dir, wh, f"{work_dir}/staging"),
         "master_enrichment": lambda: master_enrichment(spark, wh, f"{work_dir}/export"),
         "business_report": lambda: business_analytics_report(spark, wh, f"{work_dir}/reports"),
         "model_training": lambda: ml_model_training(spark, wh, f"{work_dir}/models"),
@@ -197,7 +196,7 @@ def end_to_end_refresh(spark: SparkSession, raw_dir: str, work_dir: str) -> Data
             continue
         start = time.time()
         steps[stage]()
-        _mark_done(spark, state, stage, time.time() - start)
+        mark_done(spark, state, stage, time.time() - start)
         ran.append(stage)
     spark.createDataFrame([(state,)], "value string").coalesce(1).write.mode("append").text(f"{states}/finished")
     outputs = {
@@ -214,55 +213,6 @@ def end_to_end_refresh(spark: SparkSession, raw_dir: str, work_dir: str) -> Data
     return out
 
 
-# ---------------------------------------------------------------- merge load
-
-def _first_row_merge(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    return first_by_order(stored.unionByName(batch, allowMissingColumns=True), key)
-
-
-def merge_batch(spark: SparkSession, warehouse_dir: str, batch_dir: str, out_dir: str) -> DataFrame:
-    """Merge one batch of raw extracts into the warehouse in ``warehouse_dir``, writing the merged tables to ``out_dir``.
-
-    Keyed tables keep, per key, the row with the smallest ``line_no``; order
-    lines and payments add rows not already stored. Product medians are
-    recomputed over all merged products, so a fill can change; the stored
-    fills are undone first by keeping the raw measures beside the filled ones.
-    Merging is idempotent and order-independent: every step is a union
-    followed by a deterministic choice.
-    """
-    batch, failures = read_sound_tables(spark, batch_dir, list(CLEANERS))
-    _store_failures(spark, failures, out_dir)
-    t = WarehouseTables(spark, warehouse_dir)
-    merged = {}
-    prepared = {
-        "shop_orders": ("order_id", t.orders),
-        "shoppers": ("customer_id", t.shoppers),
-        "sellers": ("seller_id", t.sellers),
-        "order_reviews": ("review_id", t.reviews),
-    }
-    for source, (key, stored) in prepared.items():
-        if source in batch:
-            fresh = CLEANERS[source](batch[source])
-            merged[source] = _first_row_merge(stored, fresh, key)
-        else:
-            merged[source] = stored
-    # Products: merge raw rows (stored raw measures) then refill medians over the merged set.
-    raw_products = read_table(spark, warehouse_dir, "raw_products")
-    if "products" in batch:
-        raw_products = _first_row_merge(raw_products, nan_to_null(batch["products"]), "product_id")
-    merged["raw_products"] = raw_products
-    merged["products"] = cleaning.clean_products(raw_products)
-    for source, stored in (("order_lines", t.lines), ("order_payments", t.payments)):
-        if source in batch:
-            merged[source] = stored.unionByName(CLEANERS[source](batch[source])).dropDuplicates()
-        else:
-            merged[source] = stored
-    for source, df in merged.items():
-        name = WAREHOUSE_NAMES.get(source, source)
-        write_table(df, out_dir, name)
-    return inventory(spark, out_dir)
-
-
 # ---------------------------------------------------------------- SQL over the warehouse
 
 LANES_SQL = """
@@ -285,5 +235,5 @@ def warehouse_sql(spark: SparkSession, warehouse_dir: str, text: str = LANES_SQL
     """
     session = spark.newSession()
     for name in (*WAREHOUSE_NAMES.values(), "master_dataset"):
-        read_table(session, warehouse_dir, name).createOrReplaceTempView(name)
+        read_warehouse(session, warehouse_dir, name).createOrReplaceTempView(name)
     return session.sql(text)

@@ -70,6 +70,15 @@ WAREHOUSE_NAMES: dict[str, str] = {
     "order_reviews": "fact_reviews",
 }
 
+# Key of each warehouse table that keeps one row per key; the others keep every different row.
+WAREHOUSE_KEYS: dict[str, str] = {
+    "dim_orders": "order_id",
+    "dim_customers": "customer_id",
+    "dim_products": "product_id",
+    "dim_sellers": "seller_id",
+    "fact_reviews": "review_id",
+}
+
 ORDER_TIMESTAMPS = (
     "order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
     "order_delivered_customer_date", "order_estimated_delivery_date",

@@ -61,15 +61,16 @@ def _read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return df.select(*typed, *extras)
 
 
-def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_raw(spark: SparkSession, root: str, name: str, prefix: str = "") -> DataFrame:
     """One raw source as a DataFrame with its declared column types.
 
+    ``prefix`` comes before the names of a delivery's files, where one folder holds several.
     Double columns have NaN turned into null, since NaN compares greater
     than every number in Spark.
     """
     schema = RAW_SCHEMAS[name]
     root = root.rstrip("/")
-    parquet, csv = f"{root}/{name}.parquet", f"{root}/{name}.csv"
+    parquet, csv = f"{root}/{prefix}{name}.parquet", f"{root}/{prefix}{name}.csv"
     if _exists(spark, parquet):
         df = spark.read.parquet(parquet)
     elif _exists(spark, csv):
@@ -89,22 +90,22 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def read_raw_tables(spark: SparkSession, root: str, names=None) -> tuple[dict[str, DataFrame], dict[str, str]]:
+def read_raw_tables(spark: SparkSession, root: str, names=None, prefix: str = "") -> tuple[dict[str, DataFrame], dict[str, str]]:
     """All raw sources that can be opened, and an error message per source that cannot."""
     tables, failures = {}, {}
     for name in names or RAW_SCHEMAS:
         try:
-            tables[name] = read_raw(spark, root, name)
+            tables[name] = read_raw(spark, root, name, prefix)
         except Exception as exc:  # any failure isolates this source only
             failures[name] = f"{type(exc).__name__}: {exc}"[:500]
     return tables, failures
 
 
-def read_sound_tables(spark: SparkSession, root: str, names=None) -> tuple[dict[str, DataFrame], dict[str, str]]:
+def read_sound_tables(spark: SparkSession, root: str, names=None, prefix: str = "") -> tuple[dict[str, DataFrame], dict[str, str]]:
     """As ``read_raw_tables``, but every source is read to its end first, so damaged data counts as a failure too."""
-    tables, failures = read_raw_tables(spark, root, names)
+    tables, failures = read_raw_tables(spark, root, names, prefix)
     if tables:
-        for row in ingest_check(spark, root, list(tables)).where("not loaded").collect():
+        for row in ingest_check(spark, root, list(tables), prefix).where("not loaded").collect():
             failures[row["table_name"]] = row["error"]
             del tables[row["table_name"]]
     return tables, failures
@@ -116,7 +117,7 @@ def _full_read_count(df: DataFrame) -> int:
     return df.agg(F.count(F.lit(1)).alias("rows"), *touched).first()["rows"]
 
 
-def ingest_check(spark: SparkSession, root: str, names=None) -> DataFrame:
+def ingest_check(spark: SparkSession, root: str, names=None, prefix: str = "") -> DataFrame:
     """Per source: whether it was read in full, its row count, and an error message.
 
     Sources are checked concurrently; one failing source does not stop the others.
@@ -125,7 +126,7 @@ def ingest_check(spark: SparkSession, root: str, names=None) -> DataFrame:
 
     def check(name: str):
         try:
-            rows = _full_read_count(read_raw(spark, root, name))
+            rows = _full_read_count(read_raw(spark, root, name, prefix))
             return (name, True, rows, None)
         except Exception as exc:  # report, do not raise
             return (name, False, None, f"{type(exc).__name__}: {exc}"[:500])

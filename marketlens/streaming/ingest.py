@@ -1,40 +1,20 @@
 """Keep a cleaned warehouse table current from a stream of raw extract rows.
 
-Each micro-batch is cleaned, then merged into the stored table: per key the
-row with the smallest ``line_no`` wins, so late rows can still replace
-earlier ones. The table is partitioned by a hash bucket of the key and a
-batch rewrites only the buckets it touches (dynamic partition overwrite).
-The merge is idempotent, and each batch is staged completely before it
-replaces any bucket, so a batch replayed after a stop (Spark re-runs an
-uncommitted batch with the same id) neither loses nor doubles rows.
+Each micro-batch is cleaned and added to the stored table as a layer, so it
+writes no more than its own rows. Readers find one row per key, the one with the
+smallest ``line_no``: late rows can still replace earlier ones. A batch that is
+replayed after a stop adds rows that are there already, which changes nothing.
 """
 
 from __future__ import annotations
 
-import hashlib
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
-
-from marketlens.operators.dedup import first_by_order
 from marketlens.schemas import RAW_SCHEMAS
 from marketlens.session import ensure_checkpoint_dir
+from marketlens.sources.layers import add_layer, file_system, read_layers, tidy
 from marketlens.sources.raw import nan_to_null
 
-BUCKET = "_bucket"
-DEFAULT_BUCKETS = 64
-# Source bytes per bucket when the bucket count is derived from the source size.
-BYTES_PER_BUCKET = 128 * 1024 * 1024
-MAX_BUCKETS = 8192
-
-
-def buckets_for(spark: SparkSession, source: str, minimum: int = 16) -> int:
-    """A bucket count that keeps each bucket near ``BYTES_PER_BUCKET`` of source data."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(source)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    size = fs.getContentSummary(p).getLength() if fs.exists(p) else 0
-    return int(max(minimum, min(MAX_BUCKETS, -(-size // BYTES_PER_BUCKET))))
-
 
 def read_stream(spark: SparkSession, source: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of raw rows with the source's declared schema.
@@ -44,116 +24,30 @@ def read_stream(spark: SparkSession, source: str, name: str, files_per_batch: in
     reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    fs, path = _fs(spark, source)
+    fs, path = file_system(spark, source)
     if fs.exists(path) and fs.getFileStatus(path).isFile():
         folder, base = source.rsplit("/", 1)
         return reader.option("pathGlobFilter", base).parquet(folder)
     return reader.parquet(source)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    # Dynamic partition overwrite writes no _SUCCESS marker; any stored bucket counts.
-    return fs.exists(p) and any(st.isDirectory() for st in fs.listStatus(p))
-
-
-def stored_buckets(spark: SparkSession, table_dir: str, wanted: int) -> int:
-    """The table's bucket count, fixed at its first load: with another one, keys would move and double.
-
-    The count is kept in the name of an empty file in the table's folder.
-    """
-    fs, p = _fs(spark, table_dir)
-    if fs.exists(p):
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if name.startswith("_buckets-"):
-                return int(name.removeprefix("_buckets-"))
-    fs.create(p.suffix(f"/_buckets-{wanted}")).close()
-    return wanted
-
-
-def _complete(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p.suffix("/_SUCCESS"))
-
-
-def staging_path(table_dir: str, batch_id: int, stream_id: str = "") -> str:
-    """Where a batch is staged; ``stream_id`` tells streams with the same batch numbers apart."""
-    return f"{table_dir.rstrip('/')}_staging{stream_id}/batch={batch_id}"
-
-
-def stage_batch(batch: DataFrame, batch_id: int, table_dir: str, key: str, clean,
-                buckets: int = DEFAULT_BUCKETS, stream_id: str = "") -> bool:
-    """Write the merged content of every bucket the batch touches to its staging folder.
-
-    Returns False when the batch touches nothing.
-    """
-    spark = batch.sparkSession
+def maintain_table(spark: SparkSession, stream: DataFrame, table_dir: str, checkpoint_dir: str, key: str,
+                   clean, wait: bool = True):
+    """Add everything available now to the table at ``table_dir``; returns the query, finished unless ``wait`` is off."""
     ensure_checkpoint_dir(spark)
-    cleaned = clean(nan_to_null(batch)).withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
-    cleaned = cleaned.checkpoint(eager=True)
-    touched = [r[0] for r in cleaned.select(BUCKET).distinct().collect()]
-    if not touched:
-        return False
-    if _table_exists(spark, table_dir):
-        stored = spark.read.parquet(table_dir).where(F.col(BUCKET).isin(touched))
-        merged = first_by_order(stored.unionByName(cleaned), key)
-    else:
-        merged = cleaned
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging_path(table_dir, batch_id, stream_id))
-    return True
-
 
-def publish_staged(spark: SparkSession, batch_id: int, table_dir: str, stream_id: str = "") -> None:
-    """Replace the staged buckets in the table (dynamic partition overwrite)."""
-    (spark.read.parquet(staging_path(table_dir, batch_id, stream_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table_dir))
+    def merge(batch: DataFrame, _: int) -> None:
+        add_layer(clean(nan_to_null(batch)), table_dir)
+        tidy(batch.sparkSession, table_dir, key)
 
-
-def merge_first_rows(batch: DataFrame, batch_id: int, table_dir: str, key: str, clean,
-                     buckets: int = DEFAULT_BUCKETS, stream_id: str = "") -> None:
-    """Merge one batch of raw rows into the bucketed table at ``table_dir``.
-
-    The new content of every touched bucket is first written, complete, to
-    a staging folder for the batch and only then moved into the table.
-    After a stop the batch is replayed with the same id: an incomplete
-    staging copy is recomputed from the untouched table, a complete one is
-    moved again, so no stop leaves a bucket without its rows.
-    """
-    spark = batch.sparkSession
-    staged = staging_path(table_dir, batch_id, stream_id)
-    made_here = False
-    if not _complete(spark, staged):
-        if not stage_batch(batch, batch_id, table_dir, key, clean, buckets, stream_id):
-            return
-        made_here = True
-    publish_staged(spark, batch_id, table_dir, stream_id)
-    if made_here:
-        fs, p = _fs(spark, staged)
-        fs.delete(p, True)
-
-
-def maintain_table(spark: SparkSession, stream: DataFrame, table_dir: str, checkpoint_dir: str, key: str,
-                   clean, buckets: int = DEFAULT_BUCKETS, wait: bool = True):
-    """Run the upsert stream over everything available now; returns the finished query."""
-    buckets = stored_buckets(spark, table_dir, buckets)
-    stream_id = "-" + hashlib.sha256(checkpoint_dir.encode()).hexdigest()[:12]
     query = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: merge_first_rows(df, batch_id, table_dir, key, clean, buckets, stream_id))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
+        stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True).start()
     )
     if wait:
         query.awaitTermination()
     return query
 
 
-def read_maintained(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).drop(BUCKET)
+def read_maintained(spark: SparkSession, table_dir: str, key: str) -> DataFrame:
+    return read_layers(spark, table_dir, key)

@@ -13,7 +13,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans import cleaning
+from marketlens.schemas import WAREHOUSE_KEYS
+from marketlens.sources.layers import layers, read_layers
 from marketlens.sources.raw import read_raw
+from marketlens.sources.warehouse import table_path
 
 
 class CleanTables:
@@ -53,6 +56,18 @@ class CleanTables:
         return cleaning.clean_reviews(self.raw("order_reviews"))
 
 
+RAW_PRODUCTS = "raw_products"
+"""Products with their gaps, stored beside ``dim_products``: the medians that fill the gaps change with every batch."""
+
+
+def read_warehouse(spark: SparkSession, warehouse_dir: str, name: str, until: int | None = None) -> DataFrame:
+    """A stored table as of now, or as of its layer ``until``, with all batches merged since its load."""
+    gaps = table_path(warehouse_dir, RAW_PRODUCTS)
+    if name == "dim_products" and any(part.number for part in layers(spark, gaps, until)):
+        return cleaning.clean_products(read_layers(spark, gaps, WAREHOUSE_KEYS[name], until))
+    return read_layers(spark, table_path(warehouse_dir, name), WAREHOUSE_KEYS.get(name), until)
+
+
 class WarehouseTables(CleanTables):
     """The same interface over stored warehouse tables (already clean)."""
 
@@ -60,7 +75,7 @@ class WarehouseTables(CleanTables):
         super().__init__(spark, warehouse_dir)
 
     def _t(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.raw_dir.rstrip('/')}/{name}")
+        return read_warehouse(self.spark, self.raw_dir, name)
 
     @cached_property
     def orders(self):

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens import jobs
-from marketlens.plans import pipelines
+from marketlens.plans import deliveries, pipelines
+from marketlens.schemas import WAREHOUSE_NAMES
 from marketlens.sources import ingest_check, read_raw, read_text_export
 from marketlens.sources.warehouse import read_table
+from marketlens.tables import read_warehouse
 
 
 def test_csv_source_with_quoted_newlines_and_null_tokens(spark, tmp_path):
@@ -92,17 +94,13 @@ def _batches(spark, raw_dir, folder):
 
 def test_merge_is_idempotent_and_order_free(spark, tmp_path, sf_small):
     a, b = _batches(spark, sf_small, str(tmp_path / "in"))
-    pipelines.raw_to_warehouse_load(spark, a, str(tmp_path / "a0"), str(tmp_path / "sa"))
-    pipelines.merge_batch(spark, str(tmp_path / "a0"), b, str(tmp_path / "ab"))
-    pipelines.merge_batch(spark, str(tmp_path / "ab"), b, str(tmp_path / "abb"))
-    pipelines.raw_to_warehouse_load(spark, b, str(tmp_path / "b0"), str(tmp_path / "sb"))
-    pipelines.merge_batch(spark, str(tmp_path / "b0"), a, str(tmp_path / "ba"))
     pipelines.raw_to_warehouse_load(spark, sf_small, str(tmp_path / "full"), str(tmp_path / "sf"))
-    for name in ("dim_orders", "dim_customers", "dim_products", "dim_sellers", "fact_order_items",
-                 "fact_payments", "fact_reviews"):
-        full = read_table(spark, str(tmp_path / "full"), name)
-        cols = full.columns
-        want = sorted(full.collect())
-        for version in ("ab", "abb", "ba"):
-            got = sorted(read_table(spark, str(tmp_path / version), name).select(*cols).collect())
-            assert got == want, (name, version)
+    for version, (first, *later) in {"ab": (a, b), "abb": (a, b, b), "ba": (b, a)}.items():
+        warehouse = str(tmp_path / version)
+        pipelines.raw_to_warehouse_load(spark, first, warehouse, str(tmp_path / f"s{version}"))
+        for batch in later:
+            deliveries.merge_batch(spark, warehouse, batch, str(tmp_path / f"m{version}"))
+        for name in WAREHOUSE_NAMES.values():
+            full = read_table(spark, str(tmp_path / "full"), name)
+            got = read_warehouse(spark, warehouse, name).select(*full.columns)
+            assert sorted(got.collect()) == sorted(full.collect()), (name, version)

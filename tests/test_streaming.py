@@ -5,7 +5,9 @@ import os
 from pyspark.sql import Window, functions as F
 
 from marketlens import jobs
+from marketlens.plans.cleaning import clean_orders
 from marketlens.streaming import ingest, revenue
+from marketlens.streaming.audit import stream_audit
 from marketlens.tables import CleanTables
 
 
@@ -32,13 +34,11 @@ def _move_into(paths, folder):
 def test_order_ingest_restart_loses_and_repeats_nothing(spark, tmp_path, sf_small):
     parts = _land_in_files(spark, sf_small, "shop_orders", str(tmp_path / "parts"), 4)
     inbox, table, ck = str(tmp_path / "inbox"), str(tmp_path / "table"), str(tmp_path / "ck")
-    from marketlens.plans.cleaning import clean_orders
-
     _move_into(parts[:2], inbox)
     ingest.maintain_table(spark, ingest.read_stream(spark, inbox, "shop_orders", 1), table, ck, "order_id", clean_orders)
     _move_into(parts[2:], inbox)
     ingest.maintain_table(spark, ingest.read_stream(spark, inbox, "shop_orders", 1), table, ck, "order_id", clean_orders)
-    got = ingest.read_maintained(spark, table)
+    got = ingest.read_maintained(spark, table, "order_id")
     want = jobs.clean_orders(spark, sf_small)
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
 
@@ -56,21 +56,35 @@ def test_revenue_stream_restart_gives_batch_result(spark, tmp_path, sf_small):
     assert got == want
 
 
-def test_stop_during_publish_is_repaired_by_replay(spark, tmp_path, sf_small):
-    from marketlens.plans.cleaning import clean_orders
-
-    raw = spark.read.parquet(os.path.join(sf_small, "shop_orders.parquet"))
-    first, second = raw.where("line_no % 2 = 0"), raw.where("line_no % 2 = 1")
-    table = str(tmp_path / "table")
-    ingest.merge_first_rows(first, 0, table, "order_id", clean_orders, 8)
-    assert ingest.stage_batch(second, 1, table, "order_id", clean_orders, 8)
-    # A stop half-way through the move: one touched bucket is gone from the table.
-    staged = ingest.staging_path(table, 1)
-    bucket = sorted(d for d in os.listdir(staged) if d.startswith(ingest.BUCKET))[0]
-    import shutil
-
-    shutil.rmtree(os.path.join(table, bucket))
-    ingest.merge_first_rows(second, 1, table, "order_id", clean_orders, 8)
-    got = ingest.read_maintained(spark, table)
+def test_a_stop_while_a_batch_is_written_is_repaired_by_the_restart(spark, tmp_path, sf_small):
+    parts = _land_in_files(spark, sf_small, "shop_orders", str(tmp_path / "parts"), 4)
+    inbox, table, ck = str(tmp_path / "inbox"), str(tmp_path / "table"), str(tmp_path / "ck")
+    _move_into(parts[:2], inbox)
+    ingest.maintain_table(spark, ingest.read_stream(spark, inbox, "shop_orders", 1), table, ck, "order_id", clean_orders)
+    # What a stop in the second batch leaves behind: its rows without the mark of a finished write, and no commit.
+    os.remove(f"{table}/_changes/layer=2/_SUCCESS")
+    for name in ("1", ".1.crc"):
+        os.remove(f"{ck}/commits/{name}")
+    _move_into(parts[2:], inbox)
+    ingest.maintain_table(spark, ingest.read_stream(spark, inbox, "shop_orders", 1), table, ck, "order_id", clean_orders)
+    got = ingest.read_maintained(spark, table, "order_id")
     want = jobs.clean_orders(spark, sf_small)
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+
+
+def test_a_new_progress_folder_for_the_same_table_loses_nothing(spark, tmp_path, sf_small):
+    parts = _land_in_files(spark, sf_small, "shop_orders", str(tmp_path / "parts"), 2)
+    table = str(tmp_path / "table")
+    for n, part in enumerate(parts):  # each stream numbers its batches from 0
+        stream = ingest.read_stream(spark, part, "shop_orders")
+        ingest.maintain_table(spark, stream, table, str(tmp_path / f"ck{n}"), "order_id", clean_orders)
+    assert ingest.read_maintained(spark, table, "order_id").count() == jobs.clean_orders(spark, sf_small).count()
+
+
+def test_the_audit_finds_lost_doubled_and_wrong_rows(spark):
+    raw = spark.createDataFrame([("a", 1, None), ("a", 2, None), ("b", 3, "x"), ("c", 4, None)], "id string, line_no int, note string")
+    clean = raw.where("line_no <> 2")
+    sound = stream_audit("s", clean, raw, clean, "id").first()
+    assert tuple(sound) == ("s", 3, 3, 0, 0, 0)
+    stored = clean.where("id <> 'c'").union(raw.where("id = 'a'"))
+    assert tuple(stream_audit("s", stored, raw, clean, "id").first()) == ("s", 3, 4, 1, 1, 1)
