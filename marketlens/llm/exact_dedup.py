@@ -16,13 +16,14 @@ from __future__ import annotations
 
 import math
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import store
+from marketlens.llm.tables import KeyBits, store
 from marketlens.llm.tokens import mix
 
 BUCKET_ROWS = 500_000
@@ -128,18 +129,33 @@ def screen(incoming: DataFrame, filters: DataFrame, buckets: int) -> DataFrame:
 
 
 def _texts(docs: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
-    """One plain text for each wanted digest."""
-    texts = docs.select(plain_text().alias(name)).withColumn("text_sha256", F.sha2(F.col(name).cast("binary"), 256))
-    return texts.join(wanted, "text_sha256").groupBy("text_sha256").agg(F.first(name).alias(name))
+    """The plain text behind each wanted digest, taken from the document that stands for it (``low``).
+
+    A bitmap of these documents goes to every task, so that other texts never leave their file's task.
+    """
+    wanted = wanted.withColumn("id_key", F.xxhash64("low"))
+    chosen = KeyBits.of(wanted, "id_key", KeyBits.size_for(wanted.count()))
+    texts = chosen.screen(docs.select("text", F.xxhash64("doc_id").alias("id_key")), "id_key")
+    texts = texts.select(plain_text().alias(name)).withColumn("text_sha256", F.sha2(F.col(name).cast("binary"), 256))
+    return texts.join(wanted.select("text_sha256"), "text_sha256").groupBy("text_sha256").agg(F.first(name).alias(name))
 
 
-def _confirmed(docs: DataFrame, new: DataFrame, earlier: DataFrame, filters: DataFrame, buckets: int) -> DataFrame:
+def _confirmed(docs: DataFrame, new: DataFrame, earlier: Snapshot) -> DataFrame:
     """New digests whose text is in an earlier snapshot, byte for byte."""
-    maybe = store(screen(new, filters, buckets), "positives")
-    return (
-        _texts(docs, maybe, "new_text").join(_texts(earlier, maybe, "old_text"), "text_sha256")
-        .where("new_text = old_text").select("text_sha256")
-    )
+    maybe = screen(new, earlier.filters, earlier.buckets).join(earlier.digests.select("text_sha256", F.col("low").alias("old_low")), "text_sha256")
+    maybe = store(maybe.join(new.select("text_sha256", "low"), "text_sha256"), "positives")
+    new_texts = _texts(docs, maybe.select("text_sha256", "low"), "new_text")
+    old_texts = _texts(earlier.docs, maybe.select("text_sha256", F.col("old_low").alias("low")), "old_text")
+    return new_texts.join(old_texts, "text_sha256").where("new_text = old_text").select("text_sha256")
+
+
+class Snapshot(NamedTuple):
+    """A batch that is in: its documents, their digests, and a filter for each bucket of these."""
+
+    docs: DataFrame
+    digests: DataFrame
+    filters: DataFrame
+    buckets: int
 
 
 def remove_copies(batches: list[DataFrame]) -> DataFrame:
@@ -148,14 +164,14 @@ def remove_copies(batches: list[DataFrame]) -> DataFrame:
     Returns a row for every document, dropped ones too: doc_id, keep_id,
     group_size, kept and text_sha256 (of the plain text).
     """
-    snapshots: list[tuple[DataFrame, DataFrame, int]] = []
+    snapshots: list[Snapshot] = []
     rows, groups = [], None
     for docs in batches:
         sha = F.sha2(plain_text().cast("binary"), 256).alias("text_sha256")
         rows.append(store(docs.select("doc_id", sha), "digests"))
         new = store(digests(rows[-1]), "digest-groups")
         if groups is not None:
-            known = store(reduce(DataFrame.union, [_confirmed(docs, new, *snapshot) for snapshot in snapshots]), "known")
+            known = store(reduce(DataFrame.union, [_confirmed(docs, new, snapshot) for snapshot in snapshots]), "known")
             again = new.join(known, "text_sha256").select("text_sha256", F.col("low").alias("new_low"), F.col("n").alias("new_n"))
             groups = groups.join(again, "text_sha256", "left").select(
                 "text_sha256", F.least("low", "new_low").alias("low"), (F.col("n") + F.coalesce("new_n", F.lit(0))).alias("n")
@@ -164,7 +180,7 @@ def remove_copies(batches: list[DataFrame]) -> DataFrame:
         fresh = new.select("text_sha256", "low", "n")
         groups = store(fresh if groups is None else groups.union(fresh), "groups")
         buckets = 1 + new.count() // BUCKET_ROWS
-        snapshots.append((docs, store(build_filters(new, buckets), "filters"), buckets))
+        snapshots.append(Snapshot(docs, new, store(build_filters(new, buckets), "filters"), buckets))
     return reduce(DataFrame.union, rows).join(groups, "text_sha256").select(
         "doc_id", F.col("low").alias("keep_id"), F.col("n").alias("group_size"),
         F.col("doc_id").eqNullSafe(F.col("low")).alias("kept"), "text_sha256",

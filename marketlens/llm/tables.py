@@ -34,27 +34,33 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 class KeyBits:
-    """A bitmap of fixed size that screens 64-bit keys before a join.
+    """A bitmap that screens 64-bit keys before a join.
 
-    It never misses a key of its table. However large the table, it takes 2 MB;
-    a fuller bitmap only lets more other keys pass to the join.
+    It never misses a key of its table. However large the table, it takes 2 MB
+    unless a larger size is asked for; a fuller bitmap only lets more other keys
+    pass to the join.
     """
 
-    SIZE = 1 << 24
+    SIZE, LARGEST = 1 << 24, 1 << 28
 
     def __init__(self, words: np.ndarray):
         self.words = words
 
     @classmethod
-    def of(cls, table: DataFrame, column: str) -> KeyBits:
+    def size_for(cls, keys: int) -> int:
+        """Bits that hold so many keys with few errors, 32 MB at most."""
+        return min(max(1 << (16 * keys).bit_length(), cls.SIZE), cls.LARGEST)
+
+    @classmethod
+    def of(cls, table: DataFrame, column: str, size: int = SIZE) -> KeyBits:
         places = F.array(F.col(column), F.shiftright(column, 24)).alias("places")
-        place = table.select(F.explode(places).alias("place")).select(F.pmod("place", F.lit(cls.SIZE)).alias("place"))
+        place = table.select(F.explode(places).alias("place")).select(F.pmod("place", F.lit(size)).alias("place"))
         rows = (
             place.groupBy(F.floor(F.col("place") / 64).alias("word"))
-            .agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits")).toPandas()
+            .agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits")).toArrow()
         )
-        words = np.zeros(cls.SIZE // 64, np.int64)
-        words[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+        words = np.zeros(size // 64, np.int64)
+        words[rows.column("word").to_numpy()] = rows.column("bits").to_numpy()
         return cls(words.view(np.uint64))
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
@@ -62,8 +68,17 @@ class KeyBits:
         hit[hit] = self._bit(keys[hit] >> np.uint64(24))
         return hit
 
+    def screen(self, table: DataFrame, column: str) -> DataFrame:
+        """The rows of ``table`` that may have a key in the bitmap; its other columns come along."""
+
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(self.may_hold(batch.column(column).to_numpy().view(np.uint64))))
+
+        return table.mapInArrow(keep, table.schema)
+
     def _bit(self, places: np.ndarray) -> np.ndarray:
-        at = places & np.uint64(self.SIZE - 1)
+        at = places & np.uint64(len(self.words) * 64 - 1)
         return (self.words[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
 
 
