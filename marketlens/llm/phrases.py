@@ -3,8 +3,9 @@
 The corpus is scanned in shards, over and over. All words are counted from the
 start. A longer phrase is counted from the moment when both phrases that it
 holds, without its last word and without its first, have been seen often enough,
-and for one full cycle of shards from there. Frequent phrases of four words are
-thus known after little more than two cycles instead of four.
+and for one full cycle of shards from there. Most long phrases are thus counted
+beside the short ones, and only those whose parts turn out frequent late need
+further scans.
 
 Which phrases have been seen often enough is sent to the tasks as a bitmap of
 bounded size. It never misses one. A phrase that it lets through by mistake is
@@ -19,6 +20,7 @@ Columns other than doc_id, text and lang are ignored; an empty table has no phra
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 from itertools import pairwise
 
@@ -28,16 +30,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.tables import KeyBits, store
-from marketlens.llm.tokens import ASCII_LOWER, byte_class, hash_ngrams, hash_words, text_blocks, text_bytes, word_bounds
+from marketlens.llm.tokens import ASCII_LOWER, byte_class, hash_ngrams, hash_words, ranges, text_blocks, text_bytes, word_bounds
 
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 WORD_BYTES = byte_class(b" \t" + PIECE_ENDS, inside=False)
 LONGEST = 4
-SHARDS = 4
-HELD_PHRASES = 4_000_000
+SHARDS = 2
+SLICES = 6
+BLOCK_BYTES = 4 << 20
+BYTES_PER_PHRASE = 500
+"""About how much text there is for each phrase that occurs often."""
+HELD_PHRASES = 3_000_000
 """Phrases that a task holds before it adds them up."""
 
 
+def phrase_keys(words: np.ndarray, starts: np.ndarray, n: int) -> np.ndarray:
+    """Keys of the ``n``-word phrases from each start; the last two bits hold n - 1."""
+    return hash_ngrams(words, starts, n) & ~np.uint64(3) | np.uint64(n - 1)
+
+
 class Placed:
     """The words of a block of texts: keys that differ by language, and the piece that each lies in."""
 
@@ -59,7 +70,7 @@ class Placed:
 
 def _counted(words: Placed, seen: KeyBits | None, earlier: KeyBits | None, singles: bool) -> Iterator[np.ndarray]:
     """Keys of all phrases to count: both parts are in ``seen`` and not yet both in ``earlier``, one cycle ago."""
-    one = hash_ngrams(words.keys, np.arange(len(words.keys)), 1)
+    one = phrase_keys(words.keys, np.arange(len(words.keys)), 1)
     if singles:
         yield one
     if seen is None:
@@ -69,8 +80,10 @@ def _counted(words: Placed, seen: KeyBits | None, earlier: KeyBits | None, singl
     for n in range(2, LONGEST + 1):
         starts = words.phrases(n)
         starts = starts[now[starts] & now[starts + 1]]
-        keys = hash_ngrams(words.keys, starts, n)
+        keys = phrase_keys(words.keys, starts, n)
         yield keys[~(before[starts] & before[starts + 1])]
+        if n == LONGEST:
+            return
         now, known = np.zeros(len(one), bool), before
         now[starts] = seen.may_hold(keys)
         before = np.zeros(len(one), bool)
@@ -89,7 +102,7 @@ def scan(shard: DataFrame, seen: KeyBits | None, earlier: KeyBits | None, single
             keys, counts = np.unique(np.concatenate(held), return_counts=True)
             return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
 
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, limit=BLOCK_BYTES):
             for keys in _counted(Placed(block), seen, earlier, singles):
                 held.append(keys)
                 size += len(keys)
@@ -102,68 +115,112 @@ def scan(shard: DataFrame, seen: KeyBits | None, earlier: KeyBits | None, single
     return shard.mapInArrow(count, "key bigint, n bigint")
 
 
-def _shards(docs: DataFrame) -> list[DataFrame]:
-    """The documents in ranges of doc_id, so that a scan can skip the files of other shards."""
-    cuts = docs.agg(F.percentile_approx("doc_id", [k / SHARDS for k in range(1, SHARDS)])).first()[0]
+def _slices(docs: DataFrame, shares: list[float]) -> list[DataFrame]:
+    """The documents in ranges of doc_id that end at these shares of them, so that a scan can skip other files."""
+    doc = F.col("doc_id")
+    cuts = docs.agg(F.percentile_approx(doc, shares)).first()[0]
     if not cuts:
         return [docs]
-    doc = F.col("doc_id")
     between = [docs.where((doc > low) & (doc <= high)) for low, high in pairwise(cuts)]
     return [docs.where(doc.isNull() | (doc <= cuts[0])), *between, docs.where(doc > cuts[-1])]
 
 
-def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, KeyBits]:
-    """Keys and counts of all phrases of up to four words with ``least`` occurrences, and a bitmap of the keys."""
-    shards = _shards(docs)
-    counts, screens, sizes = None, [None], [0]
-    visit = 0
-    while visit < len(shards) or sizes[visit] != sizes[visit - len(shards)]:
-        ago = visit - len(shards)
-        found = scan(shards[visit % len(shards)], screens[visit], screens[ago] if ago >= 0 else None, ago < 0)
-        found = found.groupBy("key").agg(F.sum("n").alias("n")).withColumn("since", F.lit(visit))
-        if counts is not None:
-            # A phrase seldom seen a full cycle after its first occurrence stays so.
-            going_on = counts.where((F.col("n") >= least) | (F.col("since") > ago))
-            found = going_on.union(found).groupBy("key").agg(F.sum("n").alias("n"), F.min("since").alias("since"))
-        counts = store(found, "phrase-counts")
-        often = counts.where(F.col("n") >= least)
-        sizes.append(often.count())
-        screens.append(KeyBits.of(often, "key"))
-        visit += 1
-    return often.select("key", "n"), screens[-1]
-
-
-def spell(docs: DataFrame, frequent: KeyBits) -> DataFrame:
-    """The words of every phrase in ``frequent`` (lang, phrase, key), at least once; and each block's number of words (lang, words)."""
+def _totals(visits: list[DataFrame], least: int, bits: int) -> DataFrame:
+    """Phrases (key, n) seen ``least`` times in these visits together.
+
+    Such a phrase has its share in one visit at least. Others are left out before counts are brought together.
+    """
+    counts = reduce(DataFrame.union, visits)
+    promising = KeyBits.of(counts.where(F.col("n") >= -(-least // len(visits))), "key", bits)
+    return promising.screen(counts, "key").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+
+
+def frequent_phrases(docs: DataFrame, least: int, bits: int) -> DataFrame:
+    """Keys and counts of all phrases of up to four words with ``least`` occurrences.
+
+    ``bits`` is the size of the bitmaps. It stays the same through all scans, as a bit once set has to stay set.
+    """
+    shards = _slices(docs, [k / SHARDS for k in range(1, SHARDS)])
+    cycle = len(shards)
+    # Before each visit: a bitmap of the phrases seen often enough to be parts of longer ones, and how many they are.
+    screens, sizes = [None], [0]
+    visits, frequent = [], None
+    while len(visits) < cycle or sizes[-1] != sizes[-1 - cycle]:
+        visit = len(visits)
+        earlier = screens[visit - cycle] if visit >= cycle else None
+        counts = scan(shards[visit % cycle], screens[visit], earlier, singles=visit < cycle)
+        visits.append(store(counts.groupBy("key").agg(F.sum("n").alias("n")), "phrase-counts"))
+        # A phrase is counted in one cycle of visits. When the last of them is in, its total is whole, and never larger.
+        found = _totals(visits[-cycle:], least, bits)
+        frequent = store(found if frequent is None else frequent.union(found).groupBy("key").agg(F.max("n").alias("n")), "frequent")
+        parts = frequent.where(F.col("key").bitwiseAND(3) < LONGEST - 1)
+        sizes.append(parts.count())
+        screens.append(KeyBits.of(parts, "key", bits))
+    return frequent
+
+
+SPELLED = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("key", pa.int64()), ("words", pa.int64())])
+
+
+def _texts(data: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The stretches of ``data`` between these places, as strings."""
+    lengths = ends - firsts
+    bounds = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
+    letters = pa.py_buffer(data[ranges(firsts, lengths)].tobytes())
+    return pa.Array.from_buffers(pa.large_string(), len(firsts), [None, pa.py_buffer(bounds.tobytes()), letters]).cast(pa.string())
+
+
+def spell(docs: DataFrame, frequent: KeyBits, wanted: KeyBits) -> DataFrame:
+    """The text of every ``wanted`` phrase (lang, phrase, key), once for each task that has it; and the numbers of words (lang, words).
+
+    All parts of a wanted phrase must be in ``frequent``.
+    """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done = np.zeros(0, np.uint64)
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, limit=BLOCK_BYTES):
             words = Placed(block)
-            langs, lang = words.langs.dictionary.to_pylist(), words.langs.indices.to_numpy()
-            total = np.bincount(lang, words.counts, len(langs)).astype(np.int64)
-            rows = [(name, None, None, int(n)) for name, n in zip(langs, total, strict=True)]
+            names, lang = words.langs.dictionary, words.langs.indices.to_numpy()
+            total = np.bincount(lang, words.counts, len(names)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([names, pa.nulls(len(names), pa.string()), pa.nulls(len(names), pa.int64()), pa.array(total)], schema=SPELLED)
+            lowered = ASCII_LOWER[words.data]
             known = np.ones(len(words.keys) + 1, bool)
             for n in range(1, LONGEST + 1):
                 starts = words.phrases(n)
-                starts = starts[known[starts] & known[starts + 1]] if n > 1 else starts
-                keys = hash_ngrams(words.keys, starts, n)
+                starts = starts[known[starts] & known[starts + 1]]
+                keys = phrase_keys(words.keys, starts, n)
                 hit = frequent.may_hold(keys)
                 known = np.zeros(len(words.keys) + 1, bool)
                 known[starts[hit]] = True
+                hit &= wanted.may_hold(keys)
                 new, at = np.unique(keys[hit], return_index=True)
                 fresh = ~np.isin(new, done)
-                for key, start in zip(new[fresh].view(np.int64).tolist(), starts[hit][at[fresh]].tolist(), strict=True):
-                    parts = [ASCII_LOWER[words.data[words.starts[w] : words.ends[w]]].tobytes() for w in range(start, start + n)]
-                    rows.append((langs[lang[words.row[start]]], b" ".join(parts).decode(), key, None))
+                first = starts[hit][at[fresh]]
+                texts = _texts(lowered, words.starts[first], words.ends[first + n - 1])
+                found = [names.take(pa.array(lang[words.row[first]])), texts, pa.array(new[fresh].view(np.int64)), pa.nulls(len(first), pa.int64())]
+                yield pa.RecordBatch.from_arrays(found, schema=SPELLED)
                 done = np.concatenate([done, new[fresh]])
-            columns = zip(*rows, strict=True)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, SPELLED, strict=True)], ["lang", "phrase", "key", "words"])
 
     return docs.mapInArrow(write, "lang string, phrase string, key bigint, words bigint")
 
 
-SPELLED = (pa.string(), pa.string(), pa.int64(), pa.int64())
+def spell_all(docs: DataFrame, frequent: DataFrame, bits: int) -> tuple[DataFrame, DataFrame]:
+    """All frequent phrases with their text (lang, phrase, a), and each language's number of words (lang, n).
+
+    A small slice of the documents has most of the phrases. Each further slice,
+    twice as large, is asked only for those not found before, so that few are written twice.
+    """
+    known = KeyBits.of(frequent, "key", bits)
+    wanted, left, found, totals = known, frequent, [], []
+    for part in _slices(docs, [0.5**k for k in range(SLICES - 1, 0, -1)]):
+        spelled = store(spell(part, known, wanted), "phrases")
+        texts = spelled.where("phrase is not null").groupBy("key").agg(F.first("lang").alias("lang"), F.first("phrase").alias("phrase"))
+        found.append(store(texts.join(left, "key"), "spelled"))
+        totals.append(spelled.where("phrase is null").select("lang", "words"))
+        left = store(left.join(found[-1], "key", "left_anti"), "not-spelled")
+        wanted = KeyBits.of(left, "key", bits)
+    counted = reduce(DataFrame.union, found).select("lang", F.regexp_replace("phrase", "[ \t]+", " ").alias("phrase"), F.col("n").alias("a"))
+    return counted, reduce(DataFrame.union, totals).groupBy("lang").agg(F.sum("words").alias("n"))
 
 
 def _words(phrase: Column, first: Column, count: Column) -> Column:
@@ -213,11 +270,9 @@ def collocations(docs: DataFrame, least: int = 30, percent: int = 80, top: int =
     Returns lang, rank, phrase, a (occurrences), l and r (of the parts), n (words of the language) and score.
     """
     docs = docs.select("doc_id", "text", F.coalesce("lang", F.lit("und")).alias("lang"))
-    frequent, screen = frequent_phrases(docs, least)
-    spelled = store(spell(docs, screen), "phrases")
-    named = spelled.where("phrase is not null").groupBy("key").agg(F.first("lang").alias("lang"), F.first("phrase").alias("phrase"))
-    counted = store(named.join(frequent, "key").select("lang", "phrase", F.col("n").alias("a")), "frequent-phrases")
-    totals = spelled.where("phrase is null").groupBy("lang").agg(F.sum("words").alias("n"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = KeyBits.size_for(size // BYTES_PER_PHRASE)
+    counted, totals = spell_all(docs, frequent_phrases(docs, least, bits), bits)
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     best = (
         weakest_cut(counted).join(inside_longer(counted, percent), ["lang", "phrase"], "left_anti")
