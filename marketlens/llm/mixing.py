@@ -22,14 +22,21 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.tables import store
+
+FEW_SOURCES = 10_000
+"""Most sources whose rates are sent to every task. Rates of more sources are joined by shuffling."""
+
 
 def poisson_steps(rate: float) -> tuple[int, np.ndarray]:
     """Cumulative Poisson probabilities from a first count on; what lies outside has a chance below 1e-15."""
+    if not rate:
+        return 0, np.ones(1)
     spread = 10 * math.sqrt(rate) + 20
     first = max(0, int(rate - spread))
     counts = np.arange(first, int(rate + spread) + 1)
-    logs = counts * math.log(rate) - rate - np.array([math.lgamma(k + 1) for k in counts]) if rate else -np.inf * counts
-    return first, np.cumsum(np.exp(logs)) if rate else np.ones(1)
+    logs = counts * math.log(rate) - rate - np.array([math.lgamma(k + 1) for k in counts])
+    return first, np.cumsum(np.exp(logs))
 
 
 def _with_steps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -65,9 +72,11 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, size: float =
     place, by which the mixture is ordered.
     """
     source_type = docs.schema["source"].dataType.simpleString()
-    rates = source_rates(docs, weights, size).mapInPandas(
+    rates = store(source_rates(docs, weights, size).mapInPandas(
         _with_steps, f"source {source_type}, rate double, first int, steps array<double>"
-    ).select(F.struct("*").alias("_mix"))
+    ).select(F.struct("*").alias("_mix")), "rates")
+    if rates.count() <= FEW_SOURCES:
+        rates = F.broadcast(rates)  # so that documents move once, when they are shuffled
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 0.5) / float(1 << 53)
     below = F.size(F.filter("_mix.steps", lambda step: step < draw))
     count = (F.col("_mix.first") + below).cast("int")
