@@ -50,21 +50,26 @@ def _changes(table: str) -> str:
     return f"{table.rstrip('/')}/_changes"
 
 
-def layers(spark: SparkSession, table: str, until: int | None = None) -> list[Layer]:
-    """The layers that make up the table, oldest first; as it was after layer ``until``, if given."""
+def complete_layers(spark: SparkSession, table: str) -> list[Layer]:
+    """All layers that were written to their end, also those that others replaced since."""
     found = []
     for child in _children(spark, _changes(table)):
         name = child.getPath().getName()
         number, path = int(name.removeprefix(f"{LAYER}=")), f"{_changes(table)}/{name}"
         files = {c.getPath().getName() for c in _children(spark, path)}
-        if "_SUCCESS" in files and (until is None or number <= until):
+        if "_SUCCESS" in files:
             covers = [int(f.removeprefix(COVERS)) for f in files if f.startswith(COVERS)]
             found.append(Layer(number, path, min(covers, default=number)))
     if any(not c.getPath().getName().startswith(("_", ".")) for c in _children(spark, table)):
         found.append(Layer(0, table, 0))
+    return sorted(found)
+
+
+def layers(spark: SparkSession, table: str, until: int | None = None) -> list[Layer]:
+    """The layers that make up the table, oldest first; as it was after layer ``until``, if given."""
     live: list[Layer] = []
-    for layer in sorted(found, reverse=True):
-        if not live or layer.number < live[-1].covers:
+    for layer in reversed(complete_layers(spark, table)):
+        if (until is None or layer.number <= until) and (not live or layer.number < live[-1].covers):
             live.append(layer)
     return live[::-1]
 
@@ -75,11 +80,16 @@ def stored_size(spark: SparkSession, parts: list[Layer]) -> tuple[int, int]:
     return len(files), sum(files)
 
 
+def next_layer(spark: SparkSession, table: str) -> int:
+    """The number that the next layer gets; numbers of stopped writes aren't used again."""
+    taken = [int(c.getPath().getName().removeprefix(f"{LAYER}=")) for c in _children(spark, _changes(table))]
+    return max(taken, default=0) + 1
+
+
 def add_layer(rows: DataFrame, table: str, covers: int | None = None) -> int:
     """Add a batch as a new layer and return its number. With ``covers``, it replaces all layers from that number on."""
     spark = rows.sparkSession
-    taken = [int(c.getPath().getName().removeprefix(f"{LAYER}=")) for c in _children(spark, _changes(table))]
-    number = max(taken, default=0) + 1
+    number = next_layer(spark, table)
     path = f"{_changes(table)}/{LAYER}={number}"
     if covers is not None:
         fs, marker = file_system(spark, f"{path}/{COVERS}{covers}")

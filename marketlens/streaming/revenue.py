@@ -1,86 +1,66 @@
 """Monthly delivered orders and revenue, kept current while orders stream in.
 
-Per order, a stateful step remembers the winning row (smallest ``line_no``)
-and what it contributed. When a better row arrives, even weeks late or
-ahead of its first row, it emits a retraction of the old contribution and
-the new one; a streaming aggregation sums these signed deltas per month.
-State lives in Spark's checkpointed state store, so a restart resumes
-exactly after the last committed batch.
+The winning row of every order (smallest ``line_no``) is kept in a stored table.
+For the orders of a batch, what their stored rows added to the months is taken
+back and what the new winners add is put in its place, even weeks late or ahead
+of the first row. These changes are stored beside the rows of the batch, and the
+months are their sum. A batch costs in proportion to its own orders, and no
+state is held in memory.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marketlens.functions import month_text, parse_timestamp
+from marketlens.operators.dedup import first_by_order
 from marketlens.plans.reports import DELIVERED, payments_per_order
-
-DELTA_SCHEMA = "month string, d_orders long, d_cents long"
-STATE_SCHEMA = "line_no long, month string, cents long, counted boolean"
+from marketlens.session import ensure_checkpoint_dir
+from marketlens.sources.layers import LAYER, add_layer, complete_layers, next_layer, read_layers, tidy
 
 
-def _track_order(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = None
-    for pdf in batches:
-        row = pdf.loc[pdf["line_no"].idxmin()]
-        if best is None or row["line_no"] < best["line_no"]:
-            best = row
-    if best is None:
-        return
-    if state.exists:
-        old_line, old_month, old_cents, old_counted = state.get
-        if old_line <= best["line_no"]:
-            return
-    else:
-        old_counted = False
-    counted = bool(best["counts"])
-    month = best["month"] if counted else None
-    cents = int(best["cents"]) if counted else 0
-    out = []
-    if old_counted:
-        out.append((old_month, -1, -int(old_cents)))
-    if counted:
-        out.append((month, 1, cents))
-    state.update((int(best["line_no"]), month, cents, counted))
-    if out:
-        yield pd.DataFrame(out, columns=["month", "d_orders", "d_cents"])
+def _winners(batch: DataFrame) -> DataFrame:
+    """Per order of the batch: its winning row's line and, if delivered, the purchase month."""
+    month = month_text(parse_timestamp(F.col("order_purchase_timestamp")))
+    rows = first_by_order(batch.select("order_id", "line_no", "order_status", "order_purchase_timestamp"), "order_id")
+    return rows.select("order_id", "line_no", F.when(F.col("order_status") == DELIVERED, month).alias("month"))
 
 
-def monthly_revenue_stream(orders_stream: DataFrame, clean_payments: DataFrame) -> DataFrame:
-    """Signed per-month deltas summed into (month, total_orders, revenue cents); a complete-mode aggregate."""
-    ts = parse_timestamp(F.col("order_purchase_timestamp"))
-    rows = orders_stream.select(
-        "order_id", "line_no",
-        (F.col("order_status") == DELIVERED).alias("delivered"),
-        month_text(ts).alias("month"),
-    )
-    pay = payments_per_order(clean_payments).select("order_id", "pay_cents")
-    joined = rows.join(pay, "order_id", "left").select(
-        "order_id", "line_no", "month",
-        F.coalesce(F.col("pay_cents"), F.lit(0)).alias("cents"),
-        (F.coalesce(F.col("delivered"), F.lit(False)) & F.col("month").isNotNull() & F.col("pay_cents").isNotNull())
-        .alias("counts"),
-    )
-    deltas = joined.groupBy("order_id").applyInPandasWithState(
-        _track_order, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    return deltas.groupBy("month").agg(F.sum("d_orders").alias("total_orders"), F.sum("d_cents").alias("cents"))
+def _changes(new: DataFrame, stored: DataFrame | None, payments: DataFrame) -> DataFrame:
+    """What the new rows change in each month: orders and cents."""
+    if stored is None:
+        moves = new.select("order_id", "month", F.lit(1).alias("sign"))
+    else:
+        # Only stored rows of the batch's orders go further, so the join below is small on both sides.
+        old = stored.join(new.select("order_id"), "order_id", "left_semi")
+        old = old.select("order_id", F.lit(True).alias("known"), F.col("line_no").alias("old_line"), F.col("month").alias("old_month"))
+        better = new.join(old, "order_id", "left").where(F.col("known").isNull() | (F.col("line_no") < F.col("old_line")))
+        out, into = F.struct(F.col("old_month").alias("month"), F.lit(-1).alias("sign")), F.struct("month", F.lit(1).alias("sign"))
+        moves = better.select("order_id", F.explode(F.array(out, into)).alias("move")).select("order_id", "move.*")
+    return moves.where("month is not null").join(payments, "order_id").groupBy("month").agg(
+        F.sum("sign").alias("orders"), F.sum(F.col("sign") * F.col("pay_cents")).alias("cents"))
 
 
 def run_monthly_revenue(spark: SparkSession, orders_stream: DataFrame, clean_payments: DataFrame,
                         result_dir: str, checkpoint_dir: str, wait: bool = True):
-    """Process everything available now; each batch replaces the stored month table."""
-    agg = monthly_revenue_stream(orders_stream, clean_payments)
+    """Take in everything available now; the months under ``result_dir`` are current after every batch."""
+    ensure_checkpoint_dir(spark)
+    rows_dir, months_dir = f"{result_dir}/orders", f"{result_dir}/months"
+    payments = payments_per_order(clean_payments).select("order_id", "pay_cents")
+
+    def update(batch: DataFrame, _: int) -> None:
+        session = batch.sparkSession
+        new = _winners(batch)
+        stored = read_layers(session, rows_dir, "order_id") if complete_layers(session, rows_dir) else None
+        # The changes come first and count once the rows are there under the same number.
+        number = next_layer(session, rows_dir)
+        _changes(new, stored, payments).coalesce(1).write.mode("overwrite").parquet(f"{months_dir}/{LAYER}={number}")
+        add_layer(new, rows_dir)
+        tidy(session, rows_dir, "order_id")
+
     query = (
-        agg.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, _: df.write.mode("overwrite").parquet(result_dir))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
+        orders_stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True).start()
     )
     if wait:
         query.awaitTermination()
@@ -88,9 +68,9 @@ def run_monthly_revenue(spark: SparkSession, orders_stream: DataFrame, clean_pay
 
 
 def read_monthly_revenue(spark: SparkSession, result_dir: str) -> DataFrame:
-    return (
-        spark.read.parquet(result_dir).where(F.col("total_orders") > 0)
-        .select("month", F.col("total_orders").cast("long"),
-                (F.col("cents").cast("double") / F.lit(100.0)).alias("monthly_revenue"))
-        .orderBy("month")
-    )
+    finished = [layer.number for layer in complete_layers(spark, f"{result_dir}/orders")]
+    changes = spark.read.parquet(f"{result_dir}/months").where(F.col(LAYER).isin(finished))
+    months = changes.groupBy("month").agg(F.sum("orders").alias("total_orders"), F.sum("cents").alias("cents"))
+    return months.where("total_orders > 0").select(
+        "month", "total_orders", (F.col("cents").cast("double") / F.lit(100.0)).alias("monthly_revenue")
+    ).orderBy("month")
