@@ -397,8 +397,10 @@ def model_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def data_quality_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
-    tables, _ = read_raw_tables(spark, raw_dir, list(RAW_SCHEMAS))
-    return profile_tables(tables)
+    """Profile every raw table; one that can't be read has a row without figures."""
+    tables, failures = read_raw_tables(spark, raw_dir, list(RAW_SCHEMAS))
+    unread = spark.createDataFrame([(name,) for name in failures], "table_name string")
+    return profile_tables(tables).unionByName(unread, allowMissingColumns=True) if failures else profile_tables(tables)
 
 
 def raw_ingest_check(spark: SparkSession, raw_dir: str) -> DataFrame:
