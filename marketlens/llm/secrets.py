@@ -29,8 +29,8 @@ KINDS = ("assign", "access", "hex", "random")
 CODES = 128
 TRAINING_DOCUMENTS = 5_000
 """About how many documents give ordinary identifiers for training; random strings come from all."""
-LEAST_RATIO = 10.0
-"""Log-likelihood ratio from which a token counts as random: odds of about 20,000 to 1."""
+LEAST_RATIO = 0.4
+"""Mean log-likelihood ratio of a token's character pairs from which it counts as random. Random samples have 1."""
 
 
 def _spans(text: Column, pattern: str, kind: str, gate: Column, value: int = 2, least: int = 0) -> Column:
@@ -84,20 +84,40 @@ def pattern_spans(docs: DataFrame) -> DataFrame:
     )
 
 
+def identifiers(words: DataFrame) -> DataFrame:
+    """Names as programs and files have them (token), put together from the words of each row of ``words``.
+
+    Neighbouring words are joined by underscores and by capitals; others get a
+    date, a time, a counter or a version, drawn by a hash of the word.
+    """
+    word, following, draw = F.col("pair.word"), F.col("pair.following"), F.abs(F.xxhash64("pair"))
+    number = lambda digits, shift: F.lpad((F.shiftright(draw, shift) % 10**digits).cast("string"), digits, "0")
+    day = F.date_format(F.date_add(F.lit("2000-01-01").cast("date"), (draw % 10_000).cast("int")), "yyyyMMdd")
+    made = F.array(
+        word, F.concat_ws("_", word, following), F.concat(word, F.initcap(following), F.initcap(word)),
+        F.concat_ws("_", word, day), F.concat_ws("_", word, day, number(6, 7), number(3, 9)), F.concat_ws("-", word, day, F.concat(F.lit("v"), number(1, 3))),
+        F.concat(F.upper(F.substring(word, 1, 4)), number(13, 5)), F.concat_ws("_", F.upper(word), F.upper(following), number(2, 11)),
+    )
+    pairs = F.arrays_zip(F.col("words").alias("word"), F.slice("words", 2, F.size("words")).alias("following"))
+    return words.where(F.size("words") > 1).select(F.explode(pairs).alias("pair")).where(following.isNotNull()).select(F.explode(made).alias("token"))
+
+
 def labelled_samples(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """Training tokens: access keys and hex strings (random), and words from about ``documents`` texts (not)."""
+    """Training tokens: access keys and hex strings (random), and identifiers from the words of about ``documents`` texts (not)."""
     value = F.regexp_extract_all("text", F.lit(f"{ACCESS_KEY}|{HEX}"), F.lit(0))
     random = docs.where(_has_key() | _has_hex()).select(F.explode(value).alias("token"), F.lit(True).alias("random"))
     total = max(1, docs.count())
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < F.lit(math.ceil(1e6 * min(1.0, documents / total)))
-    words = docs.where(draw).select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z_]{4,}"), F.lit(0))).alias("token"))
-    return random.union(words.select("token", F.lit(False)))
+    words = docs.where(draw).select(F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9+/_=-])[A-Za-z_]{2,15}(?![A-Za-z0-9+/_=-])"), F.lit(0)).alias("words"))
+    return random.union(identifiers(words).select("token", F.lit(False)))
 
 
 def character_ratios(samples: DataFrame) -> list[float] | None:
     """Log-likelihood ratio, random against ordinary, of every pair of ASCII characters.
 
-    ``samples`` has columns token and random. Every pair starts with a count of one half.
+    ``samples`` has columns token and random. Every pair starts with a count of
+    one half. Ratios are scaled so that the random samples have a mean of 1,
+    however many samples there are.
     """
     codes = samples.where(F.length("token") > 1).select("random", F.transform(F.split("token", ""), F.ascii).alias("codes"))
     count = F.size("codes") - 1
@@ -111,7 +131,9 @@ def character_ratios(samples: DataFrame) -> list[float] | None:
     for kind, seen in counts.items():
         starts = [sum(n for (a, _), n in seen.items() if a == code) for code in range(CODES)]
         logs[kind] = [math.log((seen.get((a, b), 0) + 0.5) / (starts[a] + 32)) for a in range(CODES) for b in range(CODES)]
-    return [r - o for r, o in zip(logs[True], logs[False], strict=True)]
+    ratios = [r - o for r, o in zip(logs[True], logs[False], strict=True)]
+    mean = sum(n * ratios[a * CODES + b] for (a, b), n in counts[True].items()) / sum(counts[True].values())
+    return [ratio / mean for ratio in ratios] if mean > 0 else None
 
 
 def find_secrets(docs: DataFrame, ratios: list[float] | None, least: float = LEAST_RATIO) -> DataFrame:
@@ -135,7 +157,7 @@ def find_secrets(docs: DataFrame, ratios: list[float] | None, least: float = LEA
             ),
             lambda state: state["total"],
         )
-        return ratio >= least
+        return ratio >= least * (F.length(token) - 1)
 
     def is_new(span: Column) -> Column:
         taken = F.exists("base", lambda base: (base["start"] < span["end"]) & (span["start"] < base["end"]))
