@@ -7,10 +7,12 @@ in at most one run more than it has edits, so it keeps at least as many word
 pairs of the item as its score less one. Each item is looked for by its rarest
 pairs, as many as it takes for two of them to be among those kept.
 
-Words are runs of letters and digits; case is ignored. A passage must score a
-few words at least, so shorter items, and null or empty texts, match nothing.
-Repeated rows are reported each. Columns other than ``doc_id``, ``item_id`` and
-``text`` are ignored.
+Words are runs of letters and digits, whatever marks, dashes or quotes stand
+between them; case is ignored. In scripts without spaces every character is a
+word. A passage must score a few words at least. Items that are shorter than
+that must be found whole; those of one or two words, and null or empty texts,
+match nothing. Repeated rows are reported each. Columns other than ``doc_id``,
+``item_id`` and ``text`` are ignored. Without documents or items there are no leaks.
 """
 
 from __future__ import annotations
@@ -21,18 +23,30 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm import tokens
 
 LETTERS_AND_DIGITS = tokens.byte_class(bytes([*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]))
+FEWEST_WORDS = 3
+"""Shortest item that is looked for."""
 BLOCK_CHARS = 8 << 20
 """Characters of benchmark text that are sent to the executors at once; a larger benchmark takes several passes."""
 PAIRS_AT_ONCE = 4 << 20
 """Places of rare word pairs that are compared at once; a single document may have more."""
 
 
+_OTHER_MARKS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]+"
+_SPACELESS = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+
+
+def _plain(text: str) -> Column:
+    """Lower-case text with spaces for marks beyond ASCII, and around characters that are words of their own."""
+    lower = F.regexp_replace(F.lower(text), _OTHER_MARKS, " ")
+    return F.when(lower.rlike(_SPACELESS), F.regexp_replace(lower, _SPACELESS, " $1 ")).otherwise(lower)
+
+
 def _words(column: pa.Array) -> tokens.Words:
     return tokens.hash_words(column, LETTERS_AND_DIGITS)
 
@@ -60,7 +74,7 @@ class Items(NamedTuple):
     ids: pa.Array
     words: tokens.Words
     needed: np.ndarray
-    """Lowest score of each item that counts."""
+    """Lowest score of each item that counts: ``n`` words at least, or all of a shorter item."""
     reach: np.ndarray
     """Most words that a passage with that score spans."""
     pairs: np.ndarray
@@ -77,7 +91,7 @@ class Items(NamedTuple):
         ids, texts = (pa.concat_arrays(table.column(c).chunks) if table.num_rows else pa.array([], table.schema.field(c).type) for c in ("item_id", "text"))
         words = _words(texts)
         lengths = np.diff(words.bounds)
-        needed = np.maximum(np.ceil(least * lengths - 1e-9).astype(np.int64), n)
+        needed = np.maximum(np.ceil(least * lengths - 1e-9).astype(np.int64), np.clip(lengths, FEWEST_WORDS, n))
         starts, counts = tokens.ngram_starts(words.bounds, 2)
         counts = np.where(lengths >= needed, counts, 0)
         starts = tokens.ranges(words.bounds[:-1], counts)
@@ -139,16 +153,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, n: int = 5, least: float =
     """Benchmark passages in documents.
 
     Returns a row for every passage of a document whose best alignment with an
-    item scores ``least`` of the item's words and ``n`` words (3 at least) or
-    more: doc_id, item_id, score (1 for a whole, unchanged item), first_word and
+    item scores ``least`` of the item's words and ``n`` words or more (all words
+    of a shorter item): doc_id, item_id, score (1 for a whole, unchanged item), first_word and
     last_word of the passage in the document.
     """
-    if n < 3:
-        raise ValueError("n must be 3 or more")
+    if n < FEWEST_WORDS:
+        raise ValueError(f"n must be {FEWEST_WORDS} or more")
     doc_type, item_type = (d.schema[c].dataType.simpleString() for d, c in ((docs, "doc_id"), (benchmark, "item_id")))
-    texts = benchmark.where("text is not null").select("item_id", F.lower("text").alias("text"))
+    texts = benchmark.where("text is not null").select("item_id", _plain("text").alias("text"))
     blocks = 1 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS
-    plain = docs.select("doc_id", F.lower("text").alias("text"))
+    plain = docs.select("doc_id", _plain("text").alias("text"))
 
     def leaks_of(block: int) -> DataFrame:
         part = texts.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
