@@ -11,7 +11,8 @@ told by a common given name, a title, an introduction ("my name is") or, for
 other capitalised pairs, by what follows: a verb of people or an address. Once
 a name is found, its parts are replaced wherever they stand alone in that text.
 Capitalised pairs without any such sign stay, as most are places and headings;
-so do names written in scripts without capitals.
+so do names written in scripts without capitals, and given names before a word
+for a place or a thing ("Victoria Station").
 
 Surrogates are checked over the whole corpus. If two entities would get the
 same one, or one would equal a real entity, all but one entity draw again.
@@ -30,12 +31,13 @@ from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.given_names import GROUP, NAMES
-from marketlens.llm.tables import store
+from marketlens.llm.tables import KeyBits, store
 
 _ADDRESS = re.compile(
     r"(?P<email>(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+)"
@@ -77,6 +79,15 @@ _NO_NAMES = set(
     its their der die das ein eine und im am el los las un una y en le les une et dans о в на и но это он она они мы я ο η το οι τα και""".split()
 )
 
+_NO_SURNAMES = set(
+    """station airport street road avenue lane drive square park garden gardens bridge river lake falls beach bay island islands county city town village
+    valley mountain mount hill hills house hall palace castle tower church cathedral abbey college university school institute hospital clinic museum
+    library theatre theater hotel inn bank market centre center building court stadium arena line railway harbour harbor port period day week month year
+    award prize medal cup act law effect syndrome disease theorem project foundation society company corporation group press times post show hurricane
+    bahnhof flughafen straße platz gare aéroport rue estación aeropuerto calle plaza""".split()
+)
+"""Words after a given name that make it the name of a place or a thing."""
+
 
 class Mention(NamedTuple):
     start: int
@@ -129,6 +140,8 @@ def _name(text: str, run: re.Match) -> Mention | None:
         return None
     known = next((k for k in range(first, len(words) - 1) if plain[k] in GROUP), None)
     if not titles and not _introduced(text, run.start()):
+        if known is not None and not _NO_SURNAMES.isdisjoint(plain[known + 1 :]):
+            return None
         if known is not None:
             first = known
         else:
@@ -136,9 +149,7 @@ def _name(text: str, run: re.Match) -> Mention | None:
                 first += 1
             if not 2 <= len(words) - first <= 3 or not _PERSONAL.match(text, run.end()):
                 return None
-    last = min(len(words), first + 4) - 1
-    while last > first and plain[last] in _NO_NAMES:
-        last -= 1
+    last = next((k for k in range(first + 1, len(words)) if plain[k] in _NO_NAMES), len(words)) - 1
     if not words[first][0][0].isupper() or plain[first] in _NO_NAMES or (last == first and len(plain[first]) < 2):
         return None
     return Mention(words[first].start(), words[last].end(), "name")
@@ -234,19 +245,19 @@ def _entities(text: str, mention: Mention) -> Iterator[tuple[int, int, str]]:
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
-    """Distinct entities of every text (text_key, kind, entity)."""
+    """Distinct entities of every text (text_key, kind, entity), and a row without an entity for each text with personal data."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {
-                (key, mention.kind, name)
-                for key, plain in zip(batch.column("text_key").to_pylist(), (text.as_py() for text in batch.column("text")), strict=True)
-                if plain
-                for mention in find_mentions(plain)
-                for _, _, name in _entities(plain, mention)
-                if mention.kind != "name" or (name not in GROUP and len(name) > 1)
-            }
-            columns = zip(*sorted(found), strict=True) if found else [()] * 3
+            found = set()
+            for key, text in zip(batch.column("text_key").to_pylist(), batch.column("text"), strict=True):
+                mentions = find_mentions(text.as_py() or "")
+                found |= {(key, None, None)} if mentions else set()
+                found |= {
+                    (key, mention.kind, name) for mention in mentions for _, _, name in _entities(text.as_py(), mention)
+                    if mention.kind != "name" or (name not in GROUP and len(name) > 1)
+                }
+            columns = zip(*found, strict=True) if found else [()] * 3
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.string()), strict=True)], names=["text_key", "kind", "entity"]
             )
@@ -262,7 +273,7 @@ def redrawn(entities: DataFrame, key: bytes) -> DataFrame:
     settled: list[DataFrame] = []
     pending, draw = entities, 0
     while True:
-        new = F.udf(lambda kind, name, turn=draw: surrogate(key, kind, name, turn), "string")
+        new = F.udf(lambda kind, name, turn=draw: surrogate(key, kind, name, turn), "string", useArrow=True)
         drawn = store(pending.select("kind", "entity", new("kind", "entity").alias("new"), F.lit(draw).alias("draw")), "surrogates")
         first = Window.partitionBy("kind", "new").orderBy("entity")
         free = drawn.withColumn("place", F.row_number().over(first)).where("place = 1").drop("place")
@@ -282,11 +293,12 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, counts = [], []
-            for text, draws in zip(batch.column("text"), batch.column("draws"), strict=True):
+            personal = with_mentions.may_hold(batch.column("text_key").to_numpy().view(np.uint64))
+            for text, draws, concerned in zip(batch.column("text"), batch.column("draws"), personal, strict=True):
                 plain = text.as_py()
                 turns = {(d["kind"], d["entity"]): d["draw"] for d in draws.as_py() or []}
 
-                mentions, pieces, at = find_mentions(plain) if plain else [], [], 0
+                mentions, pieces, at = find_mentions(plain) if plain and concerned else [], [], 0
                 for mention in mentions:
                     for start, end, name in _entities(plain, mention):
                         new = surrogate(key, mention.kind, name, turns.get((mention.kind, name), 0))
@@ -300,13 +312,16 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     mentions = store(_mentions(keyed), "mentions")
+    concerned_texts = mentions.where("kind is null").select("text_key").distinct()
+    with_mentions = KeyBits.of(concerned_texts, "text_key", KeyBits.size_for(concerned_texts.count()))
+    mentions = mentions.where("kind is not null")
     again = store(redrawn(mentions.select("kind", "entity").distinct(), key), "redrawn")
     draws = mentions.join(again, ["kind", "entity"]).distinct().groupBy("text_key").agg(F.collect_list(F.struct("kind", "entity", "draw")).alias("draws"))
     draws = store(draws, "draws")
     if draws.count() <= SMALL_TABLE:
         draws = F.broadcast(draws)
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return keyed.join(draws, "text_key", "left").select("doc_id", "text", "draws").mapInArrow(
+    return keyed.join(draws, "text_key", "left").select("doc_id", "text", "draws", "text_key").mapInArrow(
         rewrite, f"doc_id {id_type}, text string, n_replaced bigint"
     )
 

@@ -135,6 +135,15 @@ def test_leaks_match_alignment_of_every_pair(spark, documents):
     assert {(r["doc_id"], r["item_id"], r["score"]) for r in got} == wanted
 
 
+def test_leaks_beside_other_marks_and_in_scripts_without_spaces(spark, documents):
+    items = spark.createDataFrame(
+        [(1, "one two three four five six"), (2, "why is the sky so blue"), (3, "天空为什么是蓝色的"), (4, "short but whole"), (5, "no")], "item_id bigint, text string"
+    )
+    texts = [(1, "x one—two—three—four—five—six y"), (2, "He asked: “Why is the sky so blue”…"), (3, "问题：天空为什么是蓝色的？"), (4, "a short but whole b"), (5, "short but not whole, no")]
+    got = decontamination.find_leaks(documents(texts), items).collect()
+    assert {(r["doc_id"], r["item_id"], r["score"]) for r in got} == {(i, i, 1.0) for i in range(1, 5)}
+
+
 def test_licence_templates(documents):
     texts = [
         (1, "Copyright 2020 A. Writer. Released under the MIT License."), (2, "the mit license, the MIT license"),
@@ -179,6 +188,14 @@ def test_names_and_phone_numbers_of_any_form_are_replaced(documents):
     assert got[5]["text"] == texts[5]
 
 
+def test_places_stay_and_long_names_are_replaced_whole(documents):
+    # People are made up for the test.
+    texts = ["Victoria Station was busy. The Station closed.", "The Grace Period ends at Florence Airport", "Maria Silva Santos Oliveira Costa came. Costa left."]
+    got = {r["doc_id"]: r for r in pii.replace_personal_data(documents(list(enumerate(texts))), b"key").collect()}
+    assert [got[i]["text"] for i in (0, 1)] == texts[:2]
+    assert got[2]["n_replaced"] == 2 and not re.search("Maria|Silva|Santos|Oliveira|Costa", got[2]["text"])
+
+
 def test_taken_surrogates_are_drawn_again(spark, monkeypatch):
     monkeypatch.setattr(pii, "surrogate", lambda key, kind, name, draw=0: f"{int(name) % 3 + 10 * draw + 100}")
     entities = spark.createDataFrame([("card", str(i)) for i in range(6)], "kind string, entity string")
@@ -198,6 +215,20 @@ def test_secrets_by_pattern_and_by_model(spark, documents):
     assert got == {1: [("assign", 2, 22), ("random", 28, 68)], 2: [], 3: [], 4: [("access", 0, 20)]}
 
 
+def test_ordinary_identifiers_are_no_secrets(documents):
+    rng = random.Random(6)  # all strings are made up for the test
+    prose = """the quick report shows how many customers order again and which products they return after the first month so the team can
+    change every setting of the search index before a new version is released to all users of the document service""".split()
+    keys = ["AKIA" + "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=16)) for _ in range(100)]
+    keys += ["".join(rng.choices("0123456789abcdef", k=32)) for _ in range(100)]
+    corpus = documents([(i, " ".join([*rng.choices(prose, k=60), key])) for i, key in enumerate(keys)])
+    names = ["maxBufferedDocsPerThread", "customer_id_20240115", "img_20240115_103000_001", "ISBN9783161484100"]
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    texts = [*names, *("".join(rng.choices(letters, k=32)) for _ in range(100))]
+    found = secrets.find_secrets(documents(list(enumerate(texts))), secrets.character_ratios(secrets.labelled_samples(corpus)))
+    assert {r["doc_id"] for r in found.collect() if r["spans"]} == set(range(4, 104))
+
+
 def test_poisson_steps_and_shares(spark, documents):
     for rate in (0.0, 0.3, 5.0, 2000.0):
         first, steps = mixing.poisson_steps(rate)
