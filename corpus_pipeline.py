@@ -4,6 +4,12 @@ Each stage takes the documents that the one before kept, as a table in the
 shared folder: low quality goes, one document of each group of near copies
 stays, documents with benchmark passages go, sources are mixed to equal shares,
 and the result is dealt to shards.
+
+Null and empty texts count as empty documents. They pass or fail by their
+quality score and are never near copies or leaks. Rows with a null ``doc_id``
+are kept by the stages that drop documents by id. Rows that repeat a ``doc_id``
+go or stay together there. Other columns are passed on up to the last stage.
+An empty table of documents gives an empty result.
 """
 
 from __future__ import annotations
