@@ -13,7 +13,7 @@ from marketlens.operators import metrics
 from marketlens.operators.dedup import first_by_order
 from marketlens.operators.profile import profile_tables
 from marketlens.plans import (
-    churn, cleaning, delay, deliveries, demand, features, pipelines, reports, segments, shipping, shopping, summary,
+    audits, churn, cleaning, delay, deliveries, demand, features, pipelines, reports, segments, shipping, shopping, summary,
 )
 from marketlens.plans.modeling import materialize
 from marketlens.schemas import RAW_SCHEMAS
@@ -189,6 +189,28 @@ def shipping_distances(spark: SparkSession, raw_dir: str) -> DataFrame:
     return shipping.shipping_distances(t.orders, t.shoppers, t.sellers, t.lines, read_raw(spark, raw_dir, "geo_points"))
 
 
+# ---- audits
+
+def order_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = CleanTables(spark, raw_dir)
+    return audits.reconcile_orders(spark, audits.order_reconciliation(t.orders, t.lines, t.payments), run_folder(spark, "reconciliation"))
+
+
+def late_delivery_causes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = CleanTables(spark, raw_dir)
+    return audits.late_delivery_causes(t.orders, t.lines)
+
+
+def revenue_as_reported(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = CleanTables(spark, raw_dir)
+    return audits.revenue_as_reported(t.raw("shop_orders"), t.orders, t.payments)
+
+
+def cleaning_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = {name: read_raw(spark, raw_dir, name) for name in pipelines.CLEANERS}
+    return audits.cleaning_audit(spark, raw, run_folder(spark, "cleaning-audit"))
+
+
 # ---- segments
 
 
