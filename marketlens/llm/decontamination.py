@@ -37,14 +37,18 @@ PAIRS_AT_ONCE = 4 << 20
 """Places of rare word pairs that are compared at once; a single document may have more."""
 
 
-_OTHER_MARKS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]+"
-_SPACELESS = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+_OTHER_MARKS = r"[\x{80}-\x{10FFFF}&&[^\p{L}\p{M}\p{N}]]+"
+_SPACELESS = (
+    r"([\x{E00}-\x{3FFFF}&&[\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]])"
+)
+"""Thai, Lao, Burmese, Khmer, kana and Chinese characters."""
 
 
 def _plain(text: str) -> Column:
     """Lower-case text with spaces for marks beyond ASCII, and around characters that are words of their own."""
-    lower = F.regexp_replace(F.lower(text), _OTHER_MARKS, " ")
-    return F.when(lower.rlike(_SPACELESS), F.regexp_replace(lower, _SPACELESS, " $1 ")).otherwise(lower)
+    lower = F.lower(text)
+    spaced = F.regexp_replace(F.regexp_replace(lower, _OTHER_MARKS, " "), _SPACELESS, " $1 ")
+    return F.when(F.octet_length(lower) > F.length(lower), spaced).otherwise(lower)
 
 
 def _words(column: pa.Array) -> tokens.Words:
