@@ -185,8 +185,11 @@ def score(features: DataFrame, network: Network) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """Documents that score ``least`` or more, with all their columns."""
     vectors = word_vectors(docs)
-    labelled = docs.join(labels.where("quality is not null").select("doc_id"), "doc_id", "left_semi")
-    network = train(describe(labelled, vectors), labels)
+    known = labels.where("quality is not null").select("doc_id", "quality")
+    # No more labels than the network is fitted to, so they can go to all tasks and no text has to move.
+    drawn = store(known.orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(TRAINING_ROWS), "labels")
+    labelled = docs.join(F.broadcast(drawn.select("doc_id")), "doc_id", "left_semi")
+    network = train(describe(labelled, vectors), drawn)
 
     def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tokens.text_blocks(batches):
