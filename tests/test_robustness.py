@@ -21,16 +21,16 @@ def test_timestamp_text_may_not_end_in_a_line_break(spark):
     assert [r[0] is None for r in df.select(parse_timestamp(F.col("t"))).collect()] == [True, False]
 
 
-def test_stream_reads_a_folder_and_keeps_its_buckets(spark, tmp_path, sf_small):
+def test_streams_over_a_growing_folder_share_one_table(spark, tmp_path, sf_small):
     raw = spark.read.parquet(os.path.join(sf_small, "shop_orders.parquet"))
     source, table = str(tmp_path / "shop_orders.parquet"), str(tmp_path / "table")
     raw.where("line_no % 2 = 0").repartition(2).write.parquet(source)
-    for run, buckets in enumerate((4, 7)):  # a grown source would ask for more buckets
+    for run in (0, 1):  # the second stream has no progress of its own and reads all files again
         stream = ingest.read_stream(spark, source, "shop_orders")
-        ingest.maintain_table(spark, stream, table, str(tmp_path / f"checkpoint-{run}"), "order_id", clean_orders, buckets)
+        ingest.maintain_table(spark, stream, table, str(tmp_path / f"checkpoint-{run}"), "order_id", clean_orders)
         if run == 0:
             raw.where("line_no % 2 = 1").write.mode("append").parquet(source)
-    got = ingest.read_maintained(spark, table)
+    got = ingest.read_maintained(spark, table, "order_id")
     want = jobs.clean_orders(spark, sf_small)
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
 
