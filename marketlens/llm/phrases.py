@@ -36,7 +36,9 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 WORD_BYTES = byte_class(b" \t" + PIECE_ENDS, inside=False)
 LONGEST = 4
 SHARDS = 2
+"""Parts of the corpus that are scanned in turn."""
 SLICES = 6
+"""Slices of the corpus in which the texts of phrases are looked up, each twice as large as the one before."""
 BLOCK_BYTES = 4 << 20
 BYTES_PER_PHRASE = 500
 """About how much text there is for each phrase that occurs often."""
