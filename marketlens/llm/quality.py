@@ -30,6 +30,8 @@ WORDS = 1 << 14
 DIMENSIONS = 32
 NONZERO = 2
 BLOCKS = 16
+TEXT_BYTES = 4 << 20
+"""Text that a task looks at once, which bounds its memory."""
 TRAINING_ROWS = 20_000
 """Most labelled documents used to fit the network."""
 
@@ -56,7 +58,7 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(WORDS * DIMENSIONS)
-        for batch in tokens.text_blocks(batches):
+        for batch in tokens.text_blocks(batches, limit=TEXT_BYTES):
             rows, bounds = _rows(batch.column("text"))
             text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
             for distance in (1, 2):
@@ -100,7 +102,7 @@ def describe(docs: DataFrame, vectors: np.ndarray) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vectors)
 
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tokens.text_blocks(batches):
+        for batch in tokens.text_blocks(batches, limit=TEXT_BYTES):
             features = pa.array(_pooled(batch.column("text"), shared.value).ravel())
             values = pa.FixedSizeListArray.from_arrays(features, 2 * DIMENSIONS).cast(pa.list_(pa.float32()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), values], names=["doc_id", "features"])
@@ -192,7 +194,7 @@ def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFra
     network = train(describe(labelled, vectors), drawn)
 
     def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tokens.text_blocks(batches):
+        for batch in tokens.text_blocks(batches, limit=TEXT_BYTES):
             yield batch.filter(pa.array(network.scores(_pooled(batch.column("text"), vectors)) >= least))
 
     return docs.mapInArrow(good, docs.schema)
