@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import Window, functions as F
 
-from marketlens.operators import metrics
+from marketlens.operators import dedup, metrics
 from marketlens.operators.quantiles import exact_percentiles, quantile_name
 from marketlens.operators.ranking import row_numbers, running_totals
 from marketlens.operators.splits import stratified_folds, stratified_split
@@ -95,3 +95,20 @@ def test_classification_report_undefined_ratios_are_zero(spark):
     df = spark.createDataFrame([(0, 0), (0, 0), (1, 0)], "y int, prediction int")
     rep = {r["class"]: r for r in metrics.classification_report(spark, df, "y", ("On Time", "Late")).collect()}
     assert rep["Late"].precision == 0.0 and rep["Late"].f1 == 0.0 and rep["accuracy"].support == 3
+
+
+@pytest.mark.parametrize("most_sent", [0, 100])
+@pytest.mark.parametrize("key", ["k", None])
+def test_few_repeats_are_dropped_like_many(spark, monkeypatch, key, most_sent):
+    monkeypatch.setattr(dedup, "MOST_SENT", most_sent)
+    rows = [("a", 0.0, 2), ("a", -0.0, 2), ("a", 1.0, 1), (None, None, 4), (None, None, 4), (None, 2.0, 3), ("b", None, None), ("c", 3.0, 5)]
+    df = spark.createDataFrame(rows, "k string, v double, line_no int")
+    assert sorted(dedup.drop_few_repeats(df, key).collect(), key=str) == sorted(dedup.drop_repeats(df, key).collect(), key=str)
+
+
+def test_rows_without_repeats_are_not_shuffled(spark):
+    df = spark.range(1000).select(F.col("id").cast("string").alias("k"), F.col("id").alias("line_no"))
+    kept = dedup.drop_few_repeats(df, "k")
+    assert kept.count() == 1000
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and "broadcast" in plan
