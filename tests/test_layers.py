@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from marketlens.operators.dedup import split_by_hash
 from marketlens.sources import layers as L
 
 SCHEMA = "id string, value int, line_no bigint"
@@ -81,3 +82,18 @@ def test_a_table_can_begin_with_a_batch(spark, tmp_path):
     assert rows(spark, path) == [("a", 2, 1), ("b", 1, 2)]
     spark.createDataFrame([("z", 1, 1)], SCHEMA).write.mode("overwrite").parquet(path)
     assert rows(spark, path) == [("z", 1, 1)]  # a full load replaces everything
+
+
+@pytest.mark.parametrize("key", ["id", None])
+def test_few_and_many_changes_read_alike(spark, table, key, monkeypatch):
+    add(spark, table, ("a", 5, 9), ("b", 2, 20), ("c", 7, 99), (None, 8, 31), ("d", 9, 5))
+    few = rows(spark, table, key)
+    monkeypatch.setattr(L, "MOST_SENT", 0)
+    assert rows(spark, table, key) == few
+
+
+def test_loaded_rows_without_changes_are_not_shuffled(spark, table, monkeypatch):
+    add(spark, table, ("a", 5, 9))
+    asked = []
+    monkeypatch.setattr(L, "split_by_hash", lambda *a: asked.append(a[1]) or split_by_hash(*a))
+    assert ("a", 5, 9) in rows(spark, table) and asked == [["id"]]
