@@ -77,3 +77,10 @@ def test_model_summary_has_seven_rows(spark, sf_small):
     assert [(r.task, r.metric) for r in rows] == [
         ("churn", "accuracy"), ("churn", "auc"), ("demand", "mae"), ("demand", "r2_score"),
         ("delay", "accuracy"), ("delay", "auc"), ("clv", "avg_clv")]
+
+
+def test_boosting_runs_in_few_tasks(spark):
+    train = spark.range(1000).select(F.col("id").cast("string").alias("customer_id")).repartition(20)
+    packed = churn.few_tasks(train)
+    assert packed.rdd.getNumPartitions() == 1 and packed.distinct().count() == 1000
+    assert not churn.boosting().getCacheNodeIds()
