@@ -88,12 +88,15 @@ def test_a_table_can_begin_with_a_batch(spark, tmp_path):
 def test_few_and_many_changes_read_alike(spark, table, key, monkeypatch):
     add(spark, table, ("a", 5, 9), ("b", 2, 20), ("c", 7, 99), (None, 8, 31), ("d", 9, 5))
     few = rows(spark, table, key)
+    monkeypatch.setattr(L, "SENT_WHOLE", 0)
+    assert rows(spark, table, key) == few
     monkeypatch.setattr(L, "MOST_SENT", 0)
     assert rows(spark, table, key) == few
 
 
-def test_loaded_rows_without_changes_are_not_shuffled(spark, table, monkeypatch):
+def test_hashes_of_large_changes_pick_the_loaded_rows_to_move(spark, table, monkeypatch):
     add(spark, table, ("a", 5, 9))
     asked = []
+    monkeypatch.setattr(L, "SENT_WHOLE", 0)
     monkeypatch.setattr(L, "split_by_hash", lambda *a: asked.append(a[1]) or split_by_hash(*a))
     assert ("a", 5, 9) in rows(spark, table) and asked == [["id"]]
