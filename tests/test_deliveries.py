@@ -63,6 +63,15 @@ def test_an_altered_row_counts_as_different(spark):
     assert deliveries.rows_differing(one, one).first()[0] == 0
 
 
+def test_the_master_table_and_batches_are_stored_small(spark, folders):
+    warehouse, batch, out = folders
+    deliveries.merge_batch(spark, warehouse, batch, out)
+    pipelines.master_enrichment(spark, warehouse, out)
+    for folder in ("master_dataset", "dim_orders/_changes/layer=1"):
+        files = [f for f in os.listdir(f"{warehouse}/{folder}") if f.endswith(".parquet")]
+        assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
 def test_merge_after_a_load_that_skipped_a_source(spark, tmp_path):
     raw, batch = write_raw(spark, tmp_path / "raw", FIRST), write_raw(spark, tmp_path / "batch", {**SECOND, "sellers": FIRST["sellers"]})
     os.rename(f"{raw}/sellers.parquet", f"{raw}/elsewhere")
