@@ -1,6 +1,7 @@
 """Later deliveries: merges, their checks and the refresh log, on small made-up extracts."""
 
 import os
+import re
 
 import pytest
 
@@ -63,6 +64,15 @@ def test_an_altered_row_counts_as_different(spark):
     assert deliveries.rows_differing(one, one).first()[0] == 0
 
 
+def test_comparing_tables_shuffles_no_texts(spark):
+    one = spark.createDataFrame([(None, "a")], "x string, y string")
+    other = spark.createDataFrame([("a", None)], "x string, y string")
+    found = deliveries.rows_differing(one, other)
+    assert found.first()[0] == 2
+    dealt_by = re.findall(r"hashpartitioning\((.*?)\)", found._jdf.queryExecution().executedPlan().toString())
+    assert dealt_by and all("_digest0" in columns for columns in dealt_by)
+
+
 def test_the_master_table_and_batches_are_stored_small(spark, folders):
     warehouse, batch, out = folders
     deliveries.merge_batch(spark, warehouse, batch, out)
