@@ -7,7 +7,7 @@ import pytest
 
 from marketlens.plans import deliveries, pipelines
 from marketlens.sources.warehouse import read_table
-from marketlens.tables import read_warehouse
+from marketlens.tables import WarehouseTables, read_warehouse
 
 from .rawdata import line, order, payment, review, write_raw
 
@@ -73,6 +73,16 @@ def test_comparing_tables_shuffles_no_texts(spark):
     assert dealt_by and all("_digest0" in columns for columns in dealt_by)
 
 
+def test_reports_join_orders_without_another_shuffle(spark, folders):
+    with pipelines.dealt_by_order(WarehouseTables(spark, folders[0])) as t:
+        joined = t.orders.join(t.payments.hint("merge"), "order_id")
+        assert joined.count() == 2
+        assert "ENSURE_REQUIREMENTS" not in joined._jdf.queryExecution().executedPlan().toString()
+        orders = t.orders
+        assert orders.is_cached
+    assert not orders.is_cached
+
+
 def test_the_master_table_and_batches_are_stored_small(spark, folders):
     warehouse, batch, out = folders
     deliveries.merge_batch(spark, warehouse, batch, out)
