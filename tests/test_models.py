@@ -84,3 +84,10 @@ def test_boosting_runs_in_few_tasks(spark):
     packed = churn.few_tasks(train)
     assert packed.rdd.getNumPartitions() == 1 and packed.distinct().count() == 1000
     assert not churn.boosting().getCacheNodeIds()
+
+
+def test_cross_validation_starts_with_the_longest_fits(spark, monkeypatch):
+    started = []
+    monkeypatch.setattr(churn, "run_parallel", lambda tasks, workers: started.extend(tasks) or dict.fromkeys(tasks, 1.0))
+    assert [tuple(r) for r in churn.cross_validate(spark, None).collect()] == [(m, 1.0, 0.0) for m in churn.MODELS]
+    assert [m for m, _ in started[:5]] == ["Gradient Boosting"] * 5
